@@ -1,0 +1,48 @@
+"""Per-group state function run in Python workers by the presence stream.
+
+It depends on pandas only and is shipped to the workers by value, so the
+executors do not need this package installed to run it.
+"""
+
+from __future__ import annotations
+
+from pyspark import cloudpickle
+
+def transition_step(lateness_ms: int):
+    def step(key, pdfs, state):
+        """Merge a device's new presence rows into its retained history and re-derive the affected transitions."""
+        import pandas as pd
+        new = pd.concat(list(pdfs), ignore_index=True)[["epoch", "_id", "state"]]
+        new["_new"] = True
+        if state.exists:
+            epochs, ids, sts = state.get
+            old = pd.DataFrame({"epoch": list(epochs), "_id": list(ids), "state": list(sts)})
+            old["_new"] = False
+            rows = pd.concat([old, new], ignore_index=True)
+        else:
+            rows = new
+        rows = rows.drop_duplicates(subset=["_id"], keep="first")
+        rows = rows.sort_values(["epoch", "_id"], kind="mergesort").reset_index(drop=True)
+        prev = rows["state"].shift(1)
+        active = prev.isna() | (rows["state"] != prev)
+        first_new = int(rows.index[rows["_new"]].min())
+        tail = rows.iloc[first_new:]
+        out = pd.DataFrame({
+            "deviceId": key[0],
+            "date_epoch": tail["epoch"].astype("int64"),
+            "_id": tail["_id"],
+            "from_state": prev.iloc[first_new:].where(prev.iloc[first_new:].notna(), None),
+            "to_state": tail["state"],
+            "active": active.iloc[first_new:].astype(bool),
+        })
+        horizon = int(rows["epoch"].max()) - lateness_ms
+        older = rows.index[rows["epoch"] < horizon]
+        keep_from = int(older.max()) if len(older) else 0
+        kept = rows.iloc[keep_from:]
+        state.update((kept["epoch"].astype("int64").tolist(), kept["_id"].tolist(), kept["state"].tolist()))
+        yield out
+    return step
+
+
+
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
