@@ -8,31 +8,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicelake.functions.streams import is_continuous, stream_is
-from devicelake.functions.time import day_number, hour_start
+from devicelake.functions.time import day_number, epoch_col, hour_start
 from devicelake.model import CATALOG_STREAMS, HOUR_MS, IDENTIFIER_STREAMS, INVENTORY_STREAMS, KEY
 from devicelake.operators.coverage import latest_value
 from devicelake.operators.sequence import with_previous
 
-_EPOCH = F.col("date.epoch")
 
 
 def inventory_latest(df: DataFrame, streams: Sequence[str] = INVENTORY_STREAMS) -> DataFrame:
     """Each device's latest value of every identity stream, in one partial-aggregating pass."""
-    rows = df.where(F.col("deviceId").isNotNull() & _EPOCH.isNotNull() & F.col("datastreamId").isin(list(streams)))
+    rows = df.where(F.col("deviceId").isNotNull() & epoch_col().isNotNull() & F.col("datastreamId").isin(list(streams)))
     latest = [
         F.max(F.when(F.col("datastreamId") == s, F.struct(
-            _EPOCH.alias("e"), F.col("_id").alias("i"), F.col("value").alias("v")))).alias(f"_{s}")
+            epoch_col().alias("e"), F.col("_id").alias("i"), F.col("value").alias("v")))).alias(f"_{s}")
         for s in streams
     ]
-    agg = rows.groupBy("deviceId").agg(*latest, F.max(_EPOCH).alias("last_epoch"))
+    agg = rows.groupBy("deviceId").agg(*latest, F.max(epoch_col()).alias("last_epoch"))
     return agg.select("deviceId", *[F.col(f"_{s}.v").alias(s) for s in streams], "last_epoch")
 
 
 def inventory_changes(df: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Each identity reading that differs from the device's previous reading of the same stream."""
-    rows = df.where(F.col("deviceId").isNotNull() & _EPOCH.isNotNull()
+    rows = df.where(F.col("deviceId").isNotNull() & epoch_col().isNotNull()
                     & F.col("datastreamId").isin(IDENTIFIER_STREAMS)).select(
-        "_id", "deviceId", "datastreamId", _EPOCH.alias("epoch"), "value")
+        "_id", "deviceId", "datastreamId", epoch_col().alias("epoch"), "value")
     seq = with_previous(rows, ["deviceId", "datastreamId"], ["epoch", "_id"], ["value"], "epoch", chunk_ms)
     changed = seq.where(F.col("has_prev") & ~F.col("value").eqNullSafe(F.col("prev_value")))
     return changed.select("_id", "deviceId", "datastreamId", F.col("epoch").alias("date_epoch"),
@@ -54,7 +53,7 @@ def shared_identifiers(df: DataFrame) -> DataFrame:
 def last_seen(df: DataFrame, anchor_ms: int, stale_hours: float) -> DataFrame:
     """Last reading time, points and streams per device, flagged stale against an anchor."""
     agg = df.where(F.col("deviceId").isNotNull()).groupBy("deviceId").agg(
-        F.max(_EPOCH).alias("last_epoch"), F.count(F.lit(1)).alias("points"),
+        F.max(epoch_col()).alias("last_epoch"), F.count(F.lit(1)).alias("points"),
         F.count_distinct("datastreamId").alias("streams"))
     limit = float(anchor_ms) - float(stale_hours) * HOUR_MS
     stale = F.col("last_epoch").isNull() | (F.col("last_epoch") < F.lit(limit))
@@ -63,8 +62,8 @@ def last_seen(df: DataFrame, anchor_ms: int, stale_hours: float) -> DataFrame:
 
 def reporting_gaps(df: DataFrame, gap_ms: int = HOUR_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Silences between consecutive coverage reading times of a device longer than ``gap_ms``."""
-    epochs = df.where(is_continuous() & F.col("deviceId").isNotNull() & _EPOCH.isNotNull()).select(
-        "deviceId", _EPOCH.alias("epoch")).distinct()
+    epochs = df.where(is_continuous() & F.col("deviceId").isNotNull() & epoch_col().isNotNull()).select(
+        "deviceId", epoch_col().alias("epoch")).distinct()
     seq = with_previous(epochs, ["deviceId"], ["epoch"], ["epoch"], "epoch", chunk_ms)
     gaps = seq.where(F.col("has_prev") & (F.col("epoch") - F.col("prev_epoch") > F.lit(int(gap_ms))))
     return gaps.select("deviceId", F.col("prev_epoch").alias("gap_start"), F.col("epoch").alias("gap_end"),
@@ -157,20 +156,20 @@ def firmware_distribution(df: DataFrame) -> DataFrame:
 
 def mobility(df: DataFrame) -> DataFrame:
     """Per device and UTC day: location points and distinct location texts."""
-    rows = df.where(stream_is("location") & F.col("deviceId").isNotNull() & _EPOCH.isNotNull())
-    return rows.groupBy("deviceId", day_number(_EPOCH).alias("day")).agg(
+    rows = df.where(stream_is("location") & F.col("deviceId").isNotNull() & epoch_col().isNotNull())
+    return rows.groupBy("deviceId", day_number(epoch_col()).alias("day")).agg(
         F.count(F.lit(1)).alias("points"), F.count_distinct("value").alias("distinct_locations"))
 
 
 def stream_volume_hourly(df: DataFrame) -> DataFrame:
     """Points and distinct devices per stream and UTC clock hour."""
-    rows = df.where(_EPOCH.isNotNull())
-    return rows.groupBy("datastreamId", hour_start(_EPOCH).alias("hour_start")).agg(
+    rows = df.where(epoch_col().isNotNull())
+    return rows.groupBy("datastreamId", hour_start(epoch_col()).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("points"), F.count_distinct("deviceId").alias("devices"))
 
 
 def series_time_range(df: DataFrame) -> DataFrame:
     """First and last reading time, points and distinct reading times of every series."""
     return df.groupBy(*KEY).agg(
-        F.min(_EPOCH).alias("first_epoch"), F.max(_EPOCH).alias("last_epoch"),
-        F.count(F.lit(1)).alias("points"), F.count_distinct(_EPOCH).alias("distinct_epochs"))
+        F.min(epoch_col()).alias("first_epoch"), F.max(epoch_col()).alias("last_epoch"),
+        F.count(F.lit(1)).alias("points"), F.count_distinct(epoch_col()).alias("distinct_epochs"))
