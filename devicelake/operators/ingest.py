@@ -30,7 +30,7 @@ UNKNOWN = "unknown"
 
 def file_name(path: Column) -> Column:
     """The last segment of a path."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def is_selected(name: Column) -> Column:
@@ -81,7 +81,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.get(fields, 0).alias("channelId"),
         F.get(fields, 1).alias("deviceId"),
         (F.size(fields) >= payload_index + 1).alias("_has_payload"),
-        F.split(F.get(fields, payload_index), "[|]", -1).alias("_tokens"),
+        F.split(F.get(fields, payload_index), r"\|", -1).alias("_tokens"),
         epoch_index.alias("_epoch_index"),
     ).select(
         "path", "line", "_type", "channelId", "deviceId", "_has_payload",
