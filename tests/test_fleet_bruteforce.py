@@ -202,3 +202,21 @@ def test_forecast_beats_flat_mean_on_a_trend(spark):
     mae = sum(abs(p - t) for p, t in zip(preds.forecast, truth)) / 6
     flat = sum(abs((10 + 10 + 72) / 2 - t) for t in truth) / 6
     assert len(preds) == 6 and mae < flat / 3
+
+
+def test_duplicate_dump_files(spark, data_root):
+    from collections import Counter
+
+    from devicelake.plans import quality
+    lines = pd.read_parquet(f"{data_root}/{SCALE}/dump_lines.parquet")
+    content = {p: frozenset(Counter(g.line).items()) for p, g in lines.groupby("path")}
+    groups = defaultdict(list)
+    for p, c in content.items():
+        groups[c].append(p)
+    want = set()
+    for paths in groups.values():
+        if len(paths) >= 2:
+            first = min(paths)
+            want |= {(p, first, int((lines.path == p).sum())) for p in paths if p != first}
+    got = {(r.path, r.duplicate_of, r.lines) for r in quality.duplicate_dump_files(spark, _base(data_root)).collect()}
+    assert got == want and want
