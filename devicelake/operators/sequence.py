@@ -47,9 +47,12 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], carry:
     d = df.withColumn("_chunk", F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("bigint"))
     w = Window.partitionBy(*by, "_chunk").orderBy(*order_cols)
     rec = F.struct(*[F.col(c).alias(c) for c in carry])
-    d = d.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag(rec).over(w))
-    order_key = F.struct(*[F.col(c).alias(c) for c in order])
-    tails = d.groupBy(*by, "_chunk").agg(F.max_by(rec, order_key).alias("_last"))
+    d = (d.withColumn("_rn", F.row_number().over(w))
+         .withColumn("_prev", F.lag(rec).over(w))
+         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    # The last row of each chunk comes out of the same window (no extra
+    # aggregation); the chunk summary then has one row per (group, chunk).
+    tails = d.where("_is_last").select(*by, "_chunk", rec.alias("_last"))
     tails = tails.select(*by, "_chunk", F.lag("_last").over(
         Window.partitionBy(*by).orderBy("_chunk")).alias("_before"))
     joined = null_safe_join(d, tails, [*by, "_chunk"], how="left")
