@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 1 << 22
 CHECKPOINT_STEPS = 512
 #: Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 SEGMENT_SCHEMA = (
     "part int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<int>, symbols binary, frequencies binary, "
@@ -132,61 +133,66 @@ class BlockReader:
 class WordEncoder:
     """Ids of texts from a tokenizer that drops white space and never joins words across it.
 
-    Each different word is encoded once and remembered.  Words of letters only are
-    encoded together; the tokenizer marks the last id of each by its word end.
+    Each different word is encoded once and remembered.  Words of letters only need
+    no search for a split: they are put in lower case here and encoded together, and
+    the tokenizer marks the last id of each by its word end.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for t in (self.tokenizer, self.letters):
+            t.no_truncation()
+            t.no_padding()
+        self.letters.normalizer = None
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        letters = [w for w in words if w.isalpha()]
-        other = [w for w in words if not w.isalpha()]
-        for i in range(0, len(letters), 1000):
-            some = letters[i:i + 1000]
-            ids = self._plain([" ".join(some)])[0]
-            stops = np.flatnonzero(self.ends[ids]) + 1
-            parts = np.split(ids, stops[:-1]) if len(stops) == len(some) else self._plain(some)
-            self.known.update((w, p.tobytes()) for w, p in zip(some, parts))
-        self.known.update((w, p.tobytes()) for w, p in zip(other, self._plain(other)))
+        self.known: dict[str, bytes] = {"": b""}
 
     @staticmethod
     def _pieces(word: str) -> tuple[str, str]:
-        """A word without a single closing mark after a letter, in lower case if that is plain; the mark."""
+        """A word without a single closing mark after a letter, in lower case if it is all letters; the mark."""
         body, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
-        return (body.lower() if body.isascii() and body.isalpha() else body), mark
+        if body.isascii():
+            return (body.lower() if body.isalpha() else body), mark
+        plain = body.isalpha() and "\u03a3" not in body and is_normalized("NFC", body)  # a capital sigma's lower case depends on its place
+        return (low if plain and (low := body.lower()).isalpha() else body), mark
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        pieces = [self._pieces(w) for w in words]
+        new = {p for pair in pieces for p in pair}.difference(self.known)
+        letters = [w for w in new if w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w))]
+        for i in range(0, len(letters), 5000):
+            some = letters[i:i + 5000]
+            ids = np.array(self.letters.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            stops = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(some, [data[a:b] for a, b in zip([0, *stops], stops)], strict=True))
+        other = list(new.difference(letters))
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)))
+        self.known.update((w, self.known[body] + self.known[mark]) for w, (body, mark) in zip(words, pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text; a null text has none."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-        coded = pc.drop_null(lists.flatten()).dictionary_encode()
-        pieces = [self._pieces(w) if w else ("", "") for w in coded.dictionary.to_pylist()]
-        wanted = {p for pair in pieces for p in pair}
-        if len(self.known) + len(wanted) > REMEMBERED_WORDS:
-            self.known.clear()
-        self.known.setdefault("", b"")
-        if new := {p for p in wanted if p not in self.known}:
-            self._learn(new)
-        known = self.known
-        blobs = [known[body] + known[mark] for body, mark in pieces]
+        coded = lists.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        if new := [w for w in words if w not in self.known]:
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self.known, new = {"": b""}, words
+            self._learn([w for w in new if w])
+        blobs = [self.known[w] for w in words]
         sizes = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
         flat, begins = np.frombuffer(b"".join(blobs), "<u4"), np.cumsum(sizes) - sizes
-        words = coded.indices.to_numpy(zero_copy_only=False)
-        counts = sizes[words]
+        at = coded.indices.to_numpy(zero_copy_only=False)
+        counts = sizes[at]
         ends = np.cumsum(counts)
-        ids = flat[np.repeat(begins[words] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
+        ids = flat[np.repeat(begins[at] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
         return ids, np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))])
 
 
