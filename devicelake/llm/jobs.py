@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from devicelake.llm import bpe, token_store, warc_index
+from devicelake.llm import bpe, decontaminate, licenses, line_quality, token_store, warc_index
 from devicelake.session import new_work_dir
 from devicelake.sources.tables import read_table
 
@@ -35,3 +36,26 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     warc_index.write_archive(pages, path)
     return warc_index.read_captures(spark, path, pages)
+
+
+def page_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence of every page: its own notice, or that of the nearest part of its site with a licence page.
+
+    A page's title is its heading, its address without query the path.
+    """
+    pages = read_table(spark, base_dir, "pages")
+    body = F.regexp_replace("html", r"(?s)<(script|style|title)\b.*?</\1>", "\n")
+    files = pages.select(
+        F.col("page_id").alias("file_id"), F.regexp_replace("url", r"^[a-z]+://|[?#].*$", "").alias("path"),
+        F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1).alias("heading"), F.regexp_replace(body, r"<[^>]*>", "\n").alias("text"))
+    return licenses.scan(files).withColumnRenamed("file_id", "page_id")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold test items, with the share of each item's word runs they contain."""
+    return decontaminate.leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it passes the rules."""
+    return line_quality.assess(read_table(spark, base_dir, "documents"))
