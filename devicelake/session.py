@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job state.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  When the session names none, a
-    folder inside the session's warehouse (the shared location managed tables
-    live in) is used and registered as the checkpoint folder; jobs never fall
-    back to a machine-local temporary folder.
+    ``SparkContext.setCheckpointDir``).  When the session names none, a folder
+    inside the session's warehouse is used and registered as the checkpoint
+    folder.  A warehouse on a local disk serves only a local session: on a
+    cluster the job stops and asks for the setting.
     """
     sc = spark.sparkContext
     jdir = sc._jsc.sc().getCheckpointDir()
@@ -23,11 +24,19 @@ def work_root(spark: SparkSession) -> str:
     conf = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master) and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         conf = f"{warehouse}/_devicelake_work"
     sc.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The same rows, read from a checkpoint in the shared work folder."""
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
