@@ -138,6 +138,16 @@ def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     return short.unionByName(coded.groupBy("row").applyInPandas(joined, "doc_id bigint, ids binary"))
 
 
+def with_decoded(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
+    """The encoded documents with ``n_tokens`` and the ``text`` that their ids decode to."""
+    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bpe = vocabulary(vocabulary_path)
+        for batch in batches:
+            yield batch.assign(n_tokens=batch["ids"].map(len) // 4, text=[bpe.decode(np.frombuffer(i, "<u4")).decode() for i in batch["ids"]])
+
+    return encoded.mapInPandas(decoded, "doc_id bigint, ids binary, n_tokens bigint, text string")
+
+
 def digests(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per encoded document: number of ids, and digests of the ids and of the decoded text."""
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicelake.llm import bpe, decontaminate, licenses, line_quality, token_store, warc_index
+from devicelake.llm import (bagminhash, bpe, chunk_dedup, decontaminate, licenses, line_quality, pitman_yor,
+                            suffix_dedup, token_store, warc_index)
 from devicelake.session import new_work_dir
 from devicelake.sources.tables import read_table
 
@@ -59,3 +60,23 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of every document, and whether it passes the rules."""
     return line_quality.assess(read_table(spark, base_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, found by sparse suffix arrays."""
+    return suffix_dedup.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near-duplicate documents that each document belongs to."""
+    return bagminhash.near_duplicate_classes(read_table(spark, base_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probabilities of all documents under a language model learned from four fifths of them."""
+    return pitman_yor.score(read_table(spark, base_dir, "documents"))
+
+
+def copied_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with passages copied from earlier ones, found by content-defined chunks."""
+    return chunk_dedup.repeated_passages(read_table(spark, base_dir, "documents"))
