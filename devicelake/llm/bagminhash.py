@@ -9,8 +9,8 @@ that.  A component's value is its first point, so points are only made until eve
 component has one, whatever the size of the document.
 
 Signatures are banded.  Documents that share a band are not paired with each other:
-each is compared with the smallest of the band, then only documents of different
-groups that still share a band are compared.  Every comparison is an exact overlap
+each is compared with the smallest of the band, then with further leaders while a
+band holds several groups, and only what then still differs is compared in pairs.  Every comparison is an exact overlap
 of the two multisets, and linked documents form a class.
 
 Defined results: null and white-space-only texts have no shingles and equal only their
@@ -35,6 +35,8 @@ from devicelake.session import cut_lineage, new_work_dir
 SIMILARITY = 0.8
 #: At similarity 0.8, two documents share no band once in 14,000 cases.
 BANDS, ROWS = 24, 5
+#: Texts of a band that are compared with all others before single pairs are.
+LEADERS = 4
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -122,6 +124,14 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "b").join(right, "a").mapInPandas(compared, "a bigint, b bigint")
 
 
+def _mixed_bands(shared: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Texts of shared bands with their group's label, and the largest group of each band that holds several."""
+    rows = cut_lineage(shared.select("band", "node").join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")))
+    sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main")).where("groups > 1")
+    return rows, mixed.select("band", "main")
+
+
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: ``doc_id``, its ``class_id`` (the smallest id in the class) and the class's size."""
     spark = documents.sparkSession
@@ -135,15 +145,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     links = cut_lineage(_similar(shared.where("a != node").select("a", F.col("node").alias("b")).distinct(), bags, similarity))
     labels = component_labels(links)
 
-    # what is left: texts that share a band with texts of another group; the band's largest group stays on one side only
-    grouped = shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    sizes = grouped.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main")).where("groups > 1")
-    open_rows = cut_lineage(join_spread(grouped, mixed.select("band", "main"), ["band"], salts=4))
+    for turn in range(LEADERS):
+        # bands that still hold several groups: another text of a smaller group is compared with all texts of the others
+        rows, mixed = _mixed_bands(shared, labels)
+        order = F.xxhash64("node", F.lit(turn))
+        leader = join_spread(rows, mixed, ["band"], salts=4).where("label != main").groupBy("band").agg(F.min_by(F.struct("node", "label"), order).alias("l"))
+        pairs = join_spread(rows, leader.select("band", "l.*").toDF("band", "a", "a_label"), ["band"], salts=4).where("label != a_label")
+        more = cut_lineage(_similar(pairs.select("a", F.col("node").alias("b")).distinct(), bags, similarity))
+        if not more.limit(1).count():
+            break
+        links = links.unionByName(more)
+        labels = component_labels(links)
+
+    # the few that are left: each text outside a band's largest group against the other groups
+    rows, mixed = _mixed_bands(shared, labels)
+    open_rows = join_spread(rows, mixed, ["band"], salts=4)
     minor = open_rows.where("label != main").select("band", F.col("node").alias("x"), F.col("label").alias("x_label"))
     rest = open_rows.join(minor, "band").where("label != x_label").select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
-    tested = shared.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    late = cut_lineage(_similar(rest.join(tested, ["a", "b"], "left_anti"), bags, similarity))
+    late = cut_lineage(_similar(rest, bags, similarity))
     labels = component_labels(links.unionByName(late)) if late.limit(1).count() else labels
 
     nodes = documents.select("doc_id", _text_key(F.col("text")).alias("node"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicelake.operators.spread import join_spread
-from devicelake.llm.words import SPACE, pairwise_hash, word_hashes, words
+from devicelake.llm.words import pairwise_hash, words
 
 MIN_WORDS = 20
 #: Percentage of words that may stand in runs of eight words which the text repeats.

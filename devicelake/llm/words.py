@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +15,17 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def pairwise_hash(hashes: Column, distance: int) -> Column:
     """Hash of each element with the one ``distance`` places on; shorter by that distance."""
-    left = F.greatest(F.size(hashes) - distance, F.lit(0))
-    return F.zip_with(F.slice(hashes, F.lit(1), left), F.slice(hashes, F.lit(distance + 1), left), lambda a, b: F.xxhash64(a, b))
+    def pairs(h: Column) -> Column:
+        n = F.greatest(F.size(h) - distance, F.lit(0))
+        return F.zip_with(F.slice(h, F.lit(1), n), F.slice(h, F.lit(distance + 1), n), lambda a, b: F.xxhash64(a, b))
+    return let(hashes, pairs)
 
 
 def word_hashes(text: Column) -> Column:
@@ -28,12 +37,8 @@ def five_word_shingles(text: Column) -> Column:
 
     A text of one to four words is one shingle.
     """
-    single = word_hashes(F.lower(text))
-    return F.when(F.size(single) >= 5, pairwise_hash_five(single)).when(F.size(single) > 0, F.array(F.xxhash64(single))).otherwise(F.array().cast("array<bigint>"))
-
-
-def pairwise_hash_five(hashes: Column) -> Column:
-    """Hashes of five elements in a row, from hashes of two and of four."""
-    n = F.greatest(F.size(hashes) - 4, F.lit(0))
-    four = pairwise_hash(pairwise_hash(hashes, 1), 2)
-    return F.zip_with(F.slice(four, F.lit(1), n), F.slice(hashes, F.lit(5), n), lambda a, b: F.xxhash64(a, b))
+    def five(h: Column) -> Column:
+        n = F.greatest(F.size(h) - 4, F.lit(0))
+        long = F.zip_with(F.slice(pairwise_hash(pairwise_hash(h, 1), 2), F.lit(1), n), F.slice(h, F.lit(5), n), lambda a, b: F.xxhash64(a, b))
+        return F.when(F.size(h) >= 5, long).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))
+    return let(word_hashes(F.lower(text)), five)
