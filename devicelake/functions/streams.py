@@ -9,10 +9,13 @@ from devicelake.model import CONTINUOUS_STREAM
 
 
 def stream_is(name: str) -> Column:
-    """Exact, case-sensitive stream match; a null stream never matches."""
-    return F.coalesce(F.col("datastreamId") == F.lit(name), F.lit(False))
+    """Exact, case-sensitive stream match for filters: a plain comparison, so that it reaches the scan."""
+    return F.col("datastreamId") == F.lit(name)
 
 
 def is_continuous() -> Column:
-    """True for the numeric stream; every other stream, null included, is discrete."""
-    return stream_is(CONTINUOUS_STREAM)
+    """A flag for the numeric stream; every other stream, null included, is discrete.
+
+    Filters that keep the numeric stream use ``stream_is``.
+    """
+    return F.coalesce(stream_is(CONTINUOUS_STREAM), F.lit(False))

@@ -21,8 +21,11 @@ HLL_LG_K = 16
 
 
 def _distinct_estimate(col: str):
-    """HLL estimate of distinct non-null values (exact for small sets, within 5 % beyond)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K))
+    """HLL estimate of distinct non-null values (exact for small sets, within 5 % beyond).
+
+    The sketch passes over empty strings, so every value gets a first character.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), HLL_LG_K))
 
 
 def coverage_quantiles(df: DataFrame, eps: float = 0.01) -> DataFrame:
@@ -65,6 +68,10 @@ def top_values(df: DataFrame, k: int = 10, eps: float = 0.001) -> DataFrame:
 
 
 def sample_by_stream(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample keeping each row with the same probability, so every stream keeps the same share."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).select(
+    """Sample keeping each row with the same probability, so every stream keeps the same share.
+
+    A row's ``_id`` and the seed decide, so the sample does not depend on how the rows are stored.
+    """
+    draw = F.pmod(F.xxhash64("_id", F.lit(seed)), F.lit(1 << 40))
+    return df.where(draw < F.lit(int(fraction * (1 << 40)))).select(
         "_id", "datastreamId", "deviceId", F.col("date.epoch").alias("date_epoch"), "value")

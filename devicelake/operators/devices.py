@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from devicelake.functions.streams import is_continuous, stream_is
 from devicelake.functions.time import day_number, epoch_col, hour_start
-from devicelake.model import CATALOG_STREAMS, HOUR_MS, IDENTIFIER_STREAMS, INVENTORY_STREAMS, KEY
+from devicelake.model import CONTINUOUS_STREAM, CATALOG_STREAMS, HOUR_MS, IDENTIFIER_STREAMS, INVENTORY_STREAMS, KEY
 from devicelake.operators.coverage import latest_value
 from devicelake.operators.sequence import with_previous
 
@@ -62,7 +62,7 @@ def last_seen(df: DataFrame, anchor_ms: int, stale_hours: float) -> DataFrame:
 
 def reporting_gaps(df: DataFrame, gap_ms: int = HOUR_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Silences between consecutive coverage reading times of a device longer than ``gap_ms``."""
-    epochs = df.where(is_continuous() & F.col("deviceId").isNotNull() & epoch_col().isNotNull()).select(
+    epochs = df.where(stream_is(CONTINUOUS_STREAM) & F.col("deviceId").isNotNull() & epoch_col().isNotNull()).select(
         "deviceId", epoch_col().alias("epoch")).distinct()
     seq = with_previous(epochs, ["deviceId"], ["epoch"], ["epoch"], "epoch", chunk_ms)
     gaps = seq.where(F.col("has_prev") & (F.col("epoch") - F.col("prev_epoch") > F.lit(int(gap_ms))))
@@ -95,7 +95,7 @@ def stream_matrix(df: DataFrame, catalog: DataFrame, streams: Sequence[str] = CA
     known = F.broadcast(catalog.select(F.col("datastreamId").alias("_known")).distinct())
     rows = df.where(F.col("deviceId").isNotNull()).select("deviceId", "datastreamId")
     tagged = rows.join(known, rows["datastreamId"] == known["_known"], "left").select(
-        "deviceId", F.when(F.col("_known").isNotNull(), F.col("datastreamId")).otherwise(F.lit("other")).alias("_s"))
+        "deviceId", F.when(F.col("_known").isin(list(streams)), F.col("datastreamId")).otherwise(F.lit("other")).alias("_s"))
     wide = tagged.groupBy("deviceId").pivot("_s", list(streams) + ["other"]).agg(F.count(F.lit(1)))
     return wide.select("deviceId", *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s)
                                      for s in list(streams) + ["other"]])

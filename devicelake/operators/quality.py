@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devicelake.functions.numbers import finite_number
-from devicelake.functions.streams import is_continuous
-from devicelake.model import CONTENT_COLUMNS, KEY
+from devicelake.functions.streams import is_continuous, stream_is
+from devicelake.model import CONTINUOUS_STREAM, CONTENT_COLUMNS, KEY
 
 
 def violations(df: DataFrame, span_start: int, span_end: int) -> DataFrame:
@@ -47,7 +47,7 @@ def dedup(df: DataFrame) -> DataFrame:
     One aggregation over the content columns (nulls group together), with
     map-side partial aggregation; the output rows are unchanged.
     """
-    content = [c for c in CONTENT_COLUMNS if c in df.columns]
+    content = [c for c in df.columns if c != "_id"]
     kept = df.groupBy(*content).agg(F.min("_id").alias("_id"))
     return kept.select(*df.columns)
 
@@ -84,7 +84,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 def reconcile_variants(df: DataFrame) -> DataFrame:
     """Coverage series where the non-null count, the row count and the numeric count disagree."""
     num = finite_number("value")
-    rows = df.where(is_continuous()).select(*KEY, "value", num.alias("_num"))
+    rows = df.where(stream_is(CONTINUOUS_STREAM)).select(*KEY, "value", num.alias("_num"))
     agg = rows.groupBy(*KEY).agg(
         F.count("value").alias("count_values"), F.count(F.lit(1)).alias("count_rows"),
         F.count("_num").alias("numeric"), F.avg("_num").alias("avg"))

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from devicelake.model import HOUR_MS
 
 
+#: Bounds of the classes in which values are summed.
+MAGNITUDES = [0.0, 1e4, 1e9, 1e18, 1e60, float("inf")]
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on columns where null equals null; the right side's key columns are dropped."""
     r = right
@@ -86,10 +90,14 @@ def chunked_range_window(df: DataFrame, by: Sequence[str], time_col: str, value_
     ctx = (base.where(t >= (F.col("_chunk") + 1) * F.lit(chunk) - F.lit(window_ms))
            .withColumn("_chunk", F.col("_chunk") + 1).withColumn("_ctx", F.lit(True)))
     both = base.unionByName(ctx)
-    w = Window.partitionBy(*by, "_chunk").orderBy(t).rangeBetween(-window_ms, 0)
-    return both.select(
-        *df.columns, "_ctx",
-        F.avg(value_col).over(w).alias("moving_avg"),
-        F.count(value_col).over(w).alias("window_readings"),
-    ).where(~F.col("_ctx")).drop("_ctx")
-
+    # Sums up to now less sums up to the window's start take one pass.  Large values are
+    # summed apart from small ones, which would lose their last digits in a common sum.
+    order = Window.partitionBy(*by, "_chunk").orderBy(t)
+    now, before = order.rangeBetween(Window.unboundedPreceding, 0), order.rangeBetween(Window.unboundedPreceding, -window_ms - 1)
+    inside = lambda x: F.sum(x).over(now) - F.coalesce(F.sum(x).over(before), F.lit(0))
+    value, size = F.col(value_col), F.abs(F.col(value_col))
+    parts = [F.when((size >= low) & (size < high), value).otherwise(0.0) for low, high in zip(MAGNITUDES, MAGNITUDES[1:])]
+    count = inside(F.when(value.isNotNull(), 1).otherwise(0))
+    summed = both.select(*df.columns, "_ctx", count.alias("window_readings"), sum(map(inside, parts[1:]), inside(parts[0])).alias("_sum"))
+    return summed.where(~F.col("_ctx")).select(
+        *df.columns, F.when(F.col("window_readings") > 0, F.col("_sum") / F.col("window_readings")).alias("moving_avg"), "window_readings")

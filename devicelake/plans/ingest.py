@@ -10,6 +10,7 @@ from devicelake.model import DEFAULT_ORGANIZATION, TIME_TYPE
 from devicelake.operators import ingest
 from devicelake.operators.ingest import reading_time
 from devicelake.operators.sequence import null_safe_join
+from devicelake.session import cut_lineage
 from devicelake.sources import dumps, tables
 from devicelake.sources.store import read_collection, write_collection
 
@@ -80,15 +81,20 @@ def merge_dumps_into_collection(spark: SparkSession, base_dir: str,
 
 def merge_into_store(spark: SparkSession, lines: DataFrame, collection_path: str,
                      organization: str = "org_fleet_north", format: str = "parquet") -> DataFrame:
-    """Append only unseen readings from dump lines to a collection; a rerun appends nothing."""
+    """Append only unseen readings from dump lines to a collection; a rerun appends nothing.
+
+    A new row's ``_id`` comes from its reading time and content, in the form of the collection's own ids.
+    """
     parsed = ingest.to_datapoints(ingest.parse_lines(lines), organization)
     existing = read_collection(spark, collection_path, format)
     added = new_readings(parsed, existing)
+    content = F.md5(F.to_json(F.struct(*IDENTITY), {"ignoreNullFields": "false"}))
+    seconds = F.hex((F.greatest(F.coalesce("date_epoch", F.lit(0)), F.lit(0)) / 1000).cast("bigint"))
     rows = added.select(
-        F.lit(None).cast("string").alias("feedId"), "datastreamId", "deviceId", "organizationId", "channelId",
+        F.lower(F.concat(F.substring(F.lpad(seconds, 16, "0"), -8, 8), F.substring(content, 1, 16))).alias("_id"), F.lit(None).cast("string").alias("feedId"), "datastreamId", "deviceId", "organizationId", "channelId",
         reading_time(F.col("date_epoch")).alias("date"), F.lit(None).cast(TIME_TYPE).alias("from"), "value")
     # Materialise the additions before appending, so the returned frame still
     # lists them after the collection has grown (a reliable checkpoint).
-    staged = rows.checkpoint()
+    staged = cut_lineage(rows)
     write_collection(staged, collection_path, format=format, mode="append")
     return staged

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelake.functions.numbers import finite_number
-from devicelake.functions.streams import is_continuous
-from devicelake.model import DEFAULT_SINCE_MS, KEYED_ID_FIELDS, KEYED_SUMMARY_SCHEMA
+from devicelake.functions.streams import stream_is
+from devicelake.model import CONTINUOUS_STREAM, DEFAULT_SINCE_MS, KEYED_ID_FIELDS, KEYED_SUMMARY_SCHEMA
 from devicelake.operators import filters
 from devicelake.plans.analytics import keyed_frame
+from devicelake.session import cut_lineage
 from devicelake.sources import tables, versioned
 from devicelake.sources.store import collection_or_empty, write_collection
 
@@ -50,7 +51,7 @@ def insert_new(spark: SparkSession, fresh: DataFrame, target: str, format: str =
     unique index).
     """
     stored = collection_or_empty(spark, target, KEYED_SUMMARY_SCHEMA, format)
-    added = missing_keys(fresh.select(*SUMMARY_COLUMNS), stored).checkpoint()
+    added = cut_lineage(missing_keys(fresh.select(*SUMMARY_COLUMNS), stored))
     opts = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
     write_collection(added, target, format=format, mode="append", options=opts)
     return added
@@ -87,7 +88,7 @@ def stale_summary_docs(spark: SparkSession, base_dir: str, since_ms: int = DEFAU
 
 def summary_drift(spark: SparkSession, base_dir: str, since_ms: int = DEFAULT_SINCE_MS) -> DataFrame:
     """Fresh coverage counts and means beside the stored ones, per key present in both."""
-    dp = filters.since(tables.datapoints(spark, base_dir), since_ms).where(is_continuous())
+    dp = filters.since(tables.datapoints(spark, base_dir), since_ms).where(stream_is(CONTINUOUS_STREAM))
     fresh = dp.select(*KEYED_ID_FIELDS, finite_number("value").alias("_num")).groupBy(*KEYED_ID_FIELDS).agg(
         F.count(F.lit(1)).alias("count_fresh"), F.avg("_num").alias("avg_fresh"))
     fresh = fresh.select(*[F.col(f).alias(f"_l_{f}") for f in KEYED_ID_FIELDS], "count_fresh", "avg_fresh")

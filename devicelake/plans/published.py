@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,17 +47,24 @@ def publish(spark: SparkSession, points: DataFrame, name: str = DEFAULT_TABLE,
     return spark.table(name)
 
 
+def new_schema(spark: SparkSession) -> str:
+    """A new, empty schema of the catalog, for a run that must not meet earlier tables."""
+    name = f"published_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {name}")
+    return name
+
+
 def publish_datapoints(spark: SparkSession, base_dir: str, name: str = DEFAULT_TABLE,
-                       hours: float | None = DEFAULT_LOOKBACK_HOURS, anchor_ms: int = DEFAULT_ANCHOR_MS,
-                       replace: bool = True) -> DataFrame:
-    return publish(spark, tables.datapoints(spark, base_dir), name, hours, anchor_ms, replace)
+                       hours: float | None = DEFAULT_LOOKBACK_HOURS, anchor_ms: int = DEFAULT_ANCHOR_MS) -> DataFrame:
+    """Publish a slice of the collection as table ``name`` of a new schema."""
+    return publish(spark, tables.datapoints(spark, base_dir), f"{new_schema(spark)}.{name}", hours, anchor_ms)
 
 
 def probe_published(spark: SparkSession, base_dir: str, name: str = DEFAULT_TABLE) -> DataFrame:
     """Publish with the defaults, then report (table_name, readable, rows)."""
-    publish_datapoints(spark, base_dir, name)
-    readable, rows = probe(spark, name)
-    return spark.createDataFrame([(name, readable, rows)], "table_name string, readable boolean, rows bigint")
+    full = f"{new_schema(spark)}.{name}"
+    publish(spark, tables.datapoints(spark, base_dir), full)
+    return spark.createDataFrame([(name, *probe(spark, full))], "table_name string, readable boolean, rows bigint")
 
 
 def query(spark: SparkSession, sql: str, args: Mapping[str, object] | None = None) -> DataFrame:
@@ -66,8 +74,10 @@ def query(spark: SparkSession, sql: str, args: Mapping[str, object] | None = Non
 
 def adhoc_sql_published(spark: SparkSession, base_dir: str, sql: str = EXAMPLE_SQL,
                         args: Mapping[str, object] | None = None, name: str = DEFAULT_TABLE) -> DataFrame:
-    """Publish with the defaults, then run ``sql`` (by default, volume per stream over the last day)."""
-    publish_datapoints(spark, base_dir, name)
-    if args is None:
-        args = {"table": name, "since": DEFAULT_ANCHOR_MS - 24 * 3_600_000} if sql == EXAMPLE_SQL else {}
-    return query(spark, sql, args)
+    """Publish with the defaults, then run ``sql`` (by default, volume per stream over the last day).
+
+    ``IDENTIFIER(:table)`` names the published table in the SQL, ``:since`` the last day's begin.
+    """
+    full = f"{new_schema(spark)}.{name}"
+    publish(spark, tables.datapoints(spark, base_dir), full)
+    return query(spark, sql, {"table": full, "since": DEFAULT_ANCHOR_MS - 24 * 3_600_000} | dict(args or {}))

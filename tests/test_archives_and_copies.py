@@ -135,3 +135,26 @@ def test_upsert_replaces_and_keeps(spark):
     assert rows[("gone", "coverage", None, "ch9")]["count"] == 2
     twice = keyed.upsert(fresh, once)
     assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
+
+
+def test_compaction_keeps_unknown_columns_and_empty_names(spark, scratch):
+    rows = [("a", "coverage", 1), ("b", "", 2), ("c", None, 3), ("d", "007", None)]
+    back = exports.compact_by_stream(spark, spark.createDataFrame(rows, "_id string, datastreamId string, sensor int"), f"{scratch}/store")
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_restored_and_merged_rows_read_as_the_collection(spark, scratch):
+    """Made-up documents: an archive restored into a collection, then dump lines merged, twice."""
+    from devicelake.model import DATAPOINT_SCHEMA
+    from devicelake.plans import ingest
+
+    store = f"{scratch}/points"
+    spark.createDataFrame([], DATAPOINT_SCHEMA).write.parquet(store)
+    spark.createDataFrame([('{"_id":"x1","datastreamId":"coverage","deviceId":"d","date":{"epoch":1296100000000},"value":"7","note":"n"}',)], "line string").write.text(f"{scratch}/archive")
+    exports.restore_into_store(spark, f"{scratch}/archive", store)
+    lines = spark.createDataFrame([("/in/Presence_1.csv", "ch;dev;x;x;x;ON|1296200000000")], "path string, line string")
+    for _ in range(2):
+        ingest.merge_into_store(spark, lines, store)
+    got = spark.read.schema(DATAPOINT_SCHEMA).parquet(store).select("_id", "date.epoch").collect()
+    assert sorted(r.epoch for r in got) == [1296100000000, 1296200000000]
+    assert all(r._id for r in got) and any(len(r._id) == 24 and int(r._id[:8], 16) == 1296200000 for r in got)
