@@ -125,11 +125,12 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
 
 
 def _mixed_bands(shared: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts of shared bands with their group's label, and the largest group of each band that holds several."""
+    """Texts of shared bands with their group's label, and per band with several groups the largest one and the pairs to compare."""
     rows = cut_lineage(shared.select("band", "node").join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")))
     sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main")).where("groups > 1")
-    return rows, mixed.select("band", "main")
+    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main"),
+                                       (F.sum("n") * (F.sum("n") - F.max("n"))).alias("pairs")).where("groups > 1")
+    return rows, mixed.select("band", "main", "pairs")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -145,20 +146,19 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     links = cut_lineage(_similar(shared.where("a != node").select("a", F.col("node").alias("b")).distinct(), bags, similarity))
     labels = component_labels(links)
 
-    for turn in range(LEADERS):
-        # bands that still hold several groups: another text of a smaller group is compared with all texts of the others
+    for turn in range(LEADERS + 1):
         rows, mixed = _mixed_bands(shared, labels)
+        pairs_left = mixed.agg(F.sum("pairs")).first()[0] or 0
+        if turn == LEADERS or pairs_left <= rows.count() / 4:
+            break
+        # large bands still hold several groups: a text of a smaller group is compared with all texts of the others
         order = F.xxhash64("node", F.lit(turn))
         leader = join_spread(rows, mixed, ["band"], salts=4).where("label != main").groupBy("band").agg(F.min_by(F.struct("node", "label"), order).alias("l"))
         pairs = join_spread(rows, leader.select("band", "l.*").toDF("band", "a", "a_label"), ["band"], salts=4).where("label != a_label")
-        more = cut_lineage(_similar(pairs.select("a", F.col("node").alias("b")).distinct(), bags, similarity))
-        if not more.limit(1).count():
-            break
-        links = links.unionByName(more)
+        links = links.unionByName(cut_lineage(_similar(pairs.select("a", F.col("node").alias("b")).distinct(), bags, similarity)))
         labels = component_labels(links)
 
-    # the few that are left: each text outside a band's largest group against the other groups
-    rows, mixed = _mixed_bands(shared, labels)
+    # what is left: each text outside a band's largest group against the other groups
     open_rows = join_spread(rows, mixed, ["band"], salts=4)
     minor = open_rows.where("label != main").select("band", F.col("node").alias("x"), F.col("label").alias("x_label"))
     rest = open_rows.join(minor, "band").where("label != x_label").select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
