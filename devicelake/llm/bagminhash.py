@@ -37,6 +37,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Texts of a band that are compared with all others before single pairs are.
 LEADERS = 4
+#: So many pairs are always compared without further leaders.
+DIRECT_PAIRS = 50_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -149,13 +151,16 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     for turn in range(LEADERS + 1):
         rows, mixed = _mixed_bands(shared, labels)
         pairs_left = mixed.agg(F.sum("pairs")).first()[0] or 0
-        if turn == LEADERS or pairs_left <= rows.count() / 4:
+        if turn == LEADERS or pairs_left <= max(DIRECT_PAIRS, rows.count() / 4):
             break
         # large bands still hold several groups: a text of a smaller group is compared with all texts of the others
         order = F.xxhash64("node", F.lit(turn))
         leader = join_spread(rows, mixed, ["band"], salts=4).where("label != main").groupBy("band").agg(F.min_by(F.struct("node", "label"), order).alias("l"))
         pairs = join_spread(rows, leader.select("band", "l.*").toDF("band", "a", "a_label"), ["band"], salts=4).where("label != a_label")
-        links = links.unionByName(cut_lineage(_similar(pairs.select("a", F.col("node").alias("b")).distinct(), bags, similarity)))
+        more = cut_lineage(_similar(pairs.select("a", F.col("node").alias("b")).distinct(), bags, similarity))
+        if not more.limit(1).count():
+            break
+        links = links.unionByName(more)
         labels = component_labels(links)
 
     # what is left: each text outside a band's largest group against the other groups

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from devicelake.llm import bagminhash
 
@@ -28,7 +29,9 @@ def bag(text):
     return Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) if len(w) > 4 else Counter([tuple(w)] if w else [])
 
 
-def test_classes_as_brute_force(spark):
+@pytest.mark.parametrize("direct", [50_000, 0])
+def test_classes_as_brute_force(spark, monkeypatch, direct):
+    monkeypatch.setattr(bagminhash, "DIRECT_PAIRS", direct)
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(3000)]
     texts = [None, "", " ", "one two", "one two", "One Two", "x " * 300, "x " * 280, "x " * 100]
