@@ -32,9 +32,15 @@ def work_root(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """The same rows, read from a checkpoint in the shared work folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, read from Parquet files in the shared work folder.
+
+    A checkpoint would hand on the constraints that Spark derived from the old plan.
+    In a loop that renames columns they multiply with every round and fill the
+    driver's memory; a table that is read again starts without any.
+    """
+    path = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
