@@ -23,7 +23,12 @@ def states(df: DataFrame) -> DataFrame:
 
 def transitions(df: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Rows whose state differs from the device's previous state; the first row's ``from_state`` is null."""
-    seq = with_previous(states(df), ["deviceId"], ["epoch", "_id"], ["state"], "epoch", chunk_ms)
+    return state_changes(states(df), chunk_ms)
+
+
+def state_changes(readings: DataFrame, chunk_ms: int = HOUR_MS) -> DataFrame:
+    """The transitions among rows that ``states`` returned."""
+    seq = with_previous(readings, ["deviceId"], ["epoch", "_id"], ["state"], "epoch", chunk_ms)
     changed = seq.where(~F.col("has_prev") | (F.col("state") != F.col("prev_state")))
     return changed.select("deviceId", F.col("epoch").alias("date_epoch"), "_id",
                           F.col("prev_state").alias("from_state"), F.col("state").alias("to_state"))

@@ -70,6 +70,18 @@ def with_previous(df: DataFrame, by: Sequence[str], order: Sequence[str], carry:
     )
 
 
+def with_last_known(df: DataFrame, by: Sequence[str], order: Sequence[str], value: str, time_col: str, chunk_ms: int = HOUR_MS) -> DataFrame:
+    """Add ``known_<value>``: the group's latest non-null value up to each row, the row itself included."""
+    d = df.withColumn("_chunk", F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("bigint"))
+    w = Window.partitionBy(*by, "_chunk").orderBy(*order)
+    d = (d.withColumn("_known", F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+         .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull()))
+    earlier = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    tails = d.where("_is_last").select(*by, "_chunk", F.last("_known", ignorenulls=True).over(earlier).alias("_before"))
+    return null_safe_join(d, tails, [*by, "_chunk"], how="left").select(
+        *df.columns, F.coalesce("_known", "_before").alias(f"known_{value}"))
+
+
 def chunked_range_window(df: DataFrame, by: Sequence[str], time_col: str, value_col: str,
                          window_ms: int, chunk_ms: int | None = None) -> DataFrame:
     """Trailing time-window mean and count per row: rows of the same group with

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from devicelake.model import DEFAULT_ANCHOR_MS, HOUR_MS
-from devicelake.operators import approx, clustering, coverage, devices, forecast, graph, presence
+from devicelake.functions.time import day_number
+from devicelake.model import DEFAULT_ANCHOR_MS, HOUR_MS, KEY
+from devicelake.operators import approx, clustering, coverage, coverage_map, devices, forecast, graph, presence
 from devicelake.sources import tables
 
 
@@ -50,6 +52,18 @@ def stream_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return devices.stream_volume_hourly(_dp(spark, base_dir))
 
 
+def series_activity_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points and first and last reading of every series and UTC day."""
+    rows = _dp(spark, base_dir).where("date.epoch is not null").select(*KEY, F.col("date.epoch").alias("epoch"))
+    return rows.groupBy(*KEY, day_number(F.col("epoch")).alias("day")).agg(
+        F.count(F.lit(1)).alias("points"), F.min("epoch").alias("first_epoch"), F.max("epoch").alias("last_epoch"))
+
+
+def coverage_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean coverage per grid cell, with readings at their devices' last known positions."""
+    return coverage_map.coverage_map(_dp(spark, base_dir))
+
+
 def series_time_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return devices.series_time_range(_dp(spark, base_dir))
 

@@ -79,20 +79,24 @@ def merge_dumps_into_collection(spark: SparkSession, base_dir: str,
     return new_readings(points, tables.datapoints(spark, base_dir))
 
 
-def merge_into_store(spark: SparkSession, lines: DataFrame, collection_path: str,
-                     organization: str = "org_fleet_north", format: str = "parquet") -> DataFrame:
-    """Append only unseen readings from dump lines to a collection; a rerun appends nothing.
+def rows_to_merge(points: DataFrame, collection: DataFrame) -> DataFrame:
+    """The readings that ``collection`` lacks, as rows of it.
 
-    A new row's ``_id`` comes from its reading time and content, in the form of the collection's own ids.
+    A row's ``_id`` comes from its reading time and content, in the form of the collection's own ids.
     """
-    parsed = ingest.to_datapoints(ingest.parse_lines(lines), organization)
-    existing = read_collection(spark, collection_path, format)
-    added = new_readings(parsed, existing)
+    added = new_readings(points, collection)
     content = F.md5(F.to_json(F.struct(*IDENTITY), {"ignoreNullFields": "false"}))
     seconds = F.hex((F.greatest(F.coalesce("date_epoch", F.lit(0)), F.lit(0)) / 1000).cast("bigint"))
-    rows = added.select(
+    return added.select(
         F.lower(F.concat(F.substring(F.lpad(seconds, 16, "0"), -8, 8), F.substring(content, 1, 16))).alias("_id"), F.lit(None).cast("string").alias("feedId"), "datastreamId", "deviceId", "organizationId", "channelId",
         reading_time(F.col("date_epoch")).alias("date"), F.lit(None).cast(TIME_TYPE).alias("from"), "value")
+
+
+def merge_into_store(spark: SparkSession, lines: DataFrame, collection_path: str,
+                     organization: str = "org_fleet_north", format: str = "parquet") -> DataFrame:
+    """Append only unseen readings from dump lines to a collection; a rerun appends nothing."""
+    parsed = ingest.to_datapoints(ingest.parse_lines(lines), organization)
+    rows = rows_to_merge(parsed, read_collection(spark, collection_path, format))
     # Materialise the additions before appending, so the returned frame still
     # lists them after the collection has grown (a reliable checkpoint).
     staged = cut_lineage(rows)
