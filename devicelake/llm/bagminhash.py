@@ -141,10 +141,11 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     path = new_work_dir(spark, "bagminhash")
     sketch(documents).write.parquet(path)
     stored = spark.read.parquet(path)
-    bags = stored.select("node", "bag").dropDuplicates(["node"])
     member = stored.select("node", F.explode("bands").alias("band")).distinct()
     first = member.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     shared = cut_lineage(join_spread(member, first, ["band"], salts=4))  # members of bands that hold more than one text
+    # only these are ever compared, so only their multisets are shuffled
+    bags = cut_lineage(stored.select("node", "bag").join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
     links = cut_lineage(_similar(shared.where("a != node").select("a", F.col("node").alias("b")).distinct(), bags, similarity))
     labels = component_labels(links)
 
