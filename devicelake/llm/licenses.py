@@ -18,8 +18,10 @@ takes the licence that most of its licence files state, then the first by name.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from devicelake.operators.spread import join_spread
@@ -44,19 +46,39 @@ def notice_terms(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
     return weighted.join(norms, "notice").select("term", "notice", "license", "idf", (F.col("idf") / F.col("norm")).alias("weight"))
 
 
+def telling_terms(entries: list[Row]) -> list[str]:
+    """Terms of which a text must have at least one to reach ``MIN_COSINE`` with any notice.
+
+    The terms of a notice that are left out have a norm below ``MIN_COSINE``, so a text
+    that shares only those stays below it as well.
+    """
+    telling, left = set(), {}
+    for e in entries:
+        left[e.notice] = left.get(e.notice, 0.0) + e.weight ** 2
+    for e in sorted(entries, key=lambda e: (-e.weight, e.term)):
+        if left[e.notice] >= MIN_COSINE ** 2 - 1e-9:
+            telling.add(e.term)
+            left[e.notice] -= e.weight ** 2
+    return sorted(telling)
+
+
 def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``file_id, license, cosine, in_heading`` of files with a notice: the best match, and whether a heading is one."""
     index = notice_terms(files.sparkSession, notices)
-    idf = {r.term: r.idf for r in index.select("term", "idf").distinct().collect()}  # as many as the fixed notices have words
-    unknown = math.log(1 + len(notices))
-    blocks = F.concat(F.array(F.struct(F.lit(True).alias("heading"), F.coalesce("heading", F.lit("")).alias("block"))),
-                      F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda b: F.struct(F.lit(False).alias("heading"), b.alias("block"))))
-    each = files.select("file_id", F.posexplode(blocks).alias("place", "b")).select("file_id", "place", "b.heading", _terms(F.col("b.block")).alias("terms"))
-    # a block that shares no word with any notice has cosine 0
-    near = each.where(F.arrays_overlap("terms", F.array(*map(F.lit, sorted(idf)))))
-    weights = F.create_map(*[F.lit(x) for pair in sorted(idf.items()) for x in pair])
-    length = F.sqrt(F.aggregate("terms", F.lit(0.0), lambda s, t: s + F.pow(F.coalesce(F.try_element_at(weights, t), F.lit(unknown)), F.lit(2.0))))
-    matched = near.select("file_id", "place", "heading", length.alias("length"), F.explode("terms").alias("term")).join(F.broadcast(index), "term")
+    entries = index.collect()  # as many as the fixed notices have words
+    idf = {r.term: r.idf for r in entries}
+    unknown = math.log(1 + len(notices)) ** 2
+    blocks = F.concat(F.array(F.struct(F.lit(True).alias("heading"), F.lower(F.coalesce("heading", F.lit(""))).alias("block"))),
+                      F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"), lambda b: F.struct(F.lit(False).alias("heading"), b.alias("block"))))
+    telling = telling_terms(entries)
+    # a search for the plain words spares most blocks the split into terms
+    each = files.select("file_id", F.posexplode(blocks).alias("place", "b")).where(reduce(or_, [F.col("b.block").contains(t) for t in telling]))
+    near = each.select("file_id", "place", "b.heading", _terms(F.col("b.block")).alias("terms")).where(F.arrays_overlap("terms", F.array(*map(F.lit, telling))))
+    known = near.select("file_id", "place", "heading", F.size("terms").alias("n"), F.array_intersect("terms", F.array(*map(F.lit, sorted(idf)))).alias("known"))
+    # every term counts as an unknown one first, then the known ones are put right
+    excess = F.create_map(*[F.lit(x) for t in sorted(idf) for x in (t, idf[t] ** 2 - unknown)])
+    length = F.sqrt(F.aggregate("known", F.col("n") * F.lit(unknown), lambda s, t: s + F.element_at(excess, t)))
+    matched = known.select("file_id", "place", "heading", length.alias("length"), F.explode("known").alias("term")).join(F.broadcast(index), "term")
     scored = matched.groupBy("file_id", "place", "heading", "notice", "license").agg((F.sum(F.col("idf") * F.col("weight")) / F.first("length")).alias("cosine"))
     good = scored.where(F.col("cosine") >= MIN_COSINE).withColumn("better", F.struct(F.round("cosine", 9), F.transform(F.split("license", ""), lambda c: -F.ascii(c))))
     return good.groupBy("file_id").agg(F.max_by("license", "better").alias("license"), F.max("cosine").alias("cosine"), F.max("heading").alias("in_heading"))
