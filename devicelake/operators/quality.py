@@ -58,7 +58,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     Files are grouped by an order-independent fingerprint (line count and two
     sums of 64-bit line hashes), then every candidate is verified line by line
     against its group's smallest path, so a hash collision cannot report a
-    false duplicate.  No file's lines are ever collected into one row.
+    false duplicate.  Only candidates' lines are compared, and no file's lines are
+    ever collected into one row.
     """
     h1 = F.xxhash64("line").cast("decimal(38,0)")
     h2 = F.xxhash64(F.concat(F.lit("\u0001"), F.col("line"))).cast("decimal(38,0)")
@@ -69,7 +70,8 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
                                                    F.count(F.lit(1)).alias("_paths"))
     cands = files.join(reps.where(F.col("_paths") >= 2), ["lines", "_h1", "_h2"]).where(
         F.col("path") != F.col("duplicate_of")).select("path", "duplicate_of", "lines", "modified")
-    counts = lines.groupBy("path", "line").agg(F.count(F.lit(1)).alias("_n"))
+    involved = cands.select(F.explode(F.array("path", "duplicate_of")).alias("path")).distinct()
+    counts = lines.join(involved, "path", "left_semi").groupBy("path", "line").agg(F.count(F.lit(1)).alias("_n"))
     mine = counts.join(cands.select("path", "duplicate_of"), "path")
     theirs = counts.select(F.col("path").alias("duplicate_of"), "line", F.col("_n").alias("_m"))
     checked = mine.join(theirs, ["duplicate_of", "line"], "left").groupBy("path").agg(
