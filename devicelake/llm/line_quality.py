@@ -6,7 +6,7 @@ the like, and are removed.  A document of which too little is left is rejected,
 is one that is very short or repeats itself.
 
 Copies of one document must not make its lines look like such a notice, so
-documents that show a line between the same two neighbours count once.
+documents with the same text count once.
 
 Only DataFrame functions are used.  A line that a third of all documents show
 is counted in parts and spread over tasks when it is looked up.
@@ -71,10 +71,10 @@ def text_counts(documents: DataFrame) -> DataFrame:
 def frequent_lines(documents: DataFrame) -> DataFrame:
     """``host, line`` (a hash) of the lines above the limits."""
     host = F.coalesce("source", F.lit("")).alias("host")
-    own = documents.select(host, F.array_distinct(F.transform(_lines(F.col("text")), _line_hash)).alias("l"))
-    shown = own.select("host", F.explode(F.transform("l", lambda h, i: F.struct(h.alias("line"), F.xxhash64(F.get("l", i - 1), F.get("l", i + 1)).alias("between")))).alias("x"))
-    counts = shown.groupBy("host", "x.line", "x.between").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("one").alias("n"))
-    hosts = documents.groupBy(host).agg(F.count(F.lit(1)).alias("documents"))
+    copy = F.xxhash64("text").alias("copy")
+    shown = documents.select(host, copy, F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_hash))).alias("line"))
+    counts = shown.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    hosts = documents.select(host, copy).distinct().groupBy("host").agg(F.count(F.lit(1)).alias("documents"))
     often = counts.where(F.col("n") >= LINE_DOCUMENTS)
     return join_spread(often, hosts, ["host"]).where(F.col("n") >= F.col("documents") * LINE_SHARE).select("host", "line")
 

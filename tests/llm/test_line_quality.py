@@ -60,6 +60,16 @@ def test_shared_lines(spark):
     assert cleaned[200] == copy and cleaned[300] == rows[-2][1]
 
 
+def test_shared_blocks(spark):
+    _, prose = documents()
+    menu, footer = [f"Menu entry {i} of this site" for i in range(5)], [f"Footer line {i} of this site" for i in range(3)]
+    body = [prose(80) for _ in range(40)]
+    rows = [(i, "\n".join([*menu, b, *footer]), "a") for i, b in enumerate(body)]
+    rows += [(100 + i, "\n".join((menu + footer)[i % 3:]), "a") for i in range(6)]  # nothing but shared lines
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    assert {r.doc_id: r.text for r in line_quality.clean(df).collect()} == dict(enumerate(body))
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, source string, n_chars long")
     assert line_quality.assess(df).collect() == [] and line_quality.clean(df).columns == df.columns
