@@ -135,8 +135,8 @@ def _mixed_bands(shared: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataF
     return rows, mixed.select("band", "main", "pairs")
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Per document: ``doc_id``, its ``class_id`` (the smallest id in the class) and the class's size."""
+def _classed(documents: DataFrame, similarity: float) -> DataFrame:
+    """Per document: ``doc_id``, ``node`` (hash of the text) and its ``class``."""
     spark = documents.sparkSession
     path = new_work_dir(spark, "bagminhash")
     sketch(documents).write.parquet(path)
@@ -172,12 +172,24 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY)
     labels = component_labels(links.unionByName(late)) if late.limit(1).count() else labels
 
     nodes = documents.select("doc_id", _text_key(F.col("text")).alias("node"))
-    classed = nodes.join(labels, "node", "left").select("doc_id", F.coalesce("label", "node").alias("class"))
+    return nodes.join(labels, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("class"))
+
+
+def near_duplicate_classes(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Per document: ``doc_id``, its ``class_id`` (the smallest id in the class) and the class's size."""
+    classed = _classed(documents, similarity).select("doc_id", "class")
     heads = classed.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return join_spread(classed, heads, ["class"], salts=4).select("doc_id", "class_id", "class_size")
 
 
 def one_of_each(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The document with the smallest id of each class; a repeated row stays once."""
-    heads = near_duplicate_classes(documents, similarity).select(F.col("class_id").alias("_head")).distinct()
-    return documents.join(heads, documents["doc_id"].eqNullSafe(heads["_head"]), "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each class; a repeated row stays once.
+
+    Documents are told apart by id and text, so those without an id, or with one that
+    other texts share, stay as long as their texts differ.  An id goes before none.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")).alias("first")
+    heads = _classed(documents, similarity).groupBy("class").agg(first).select(F.col("first.doc_id").alias("_head"), F.col("first.node").alias("_head_node"))
+    keyed = documents.withColumn("_node", _text_key(F.col("text")))
+    same = keyed["doc_id"].eqNullSafe(heads["_head"]) & (keyed["_node"] == heads["_head_node"])
+    return keyed.join(heads, same, "left_semi").dropDuplicates(["doc_id", "_node"]).drop("_node")

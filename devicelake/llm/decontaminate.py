@@ -17,7 +17,7 @@ it; rows repeated in a table are reported once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from devicelake.llm.words import five_word_shingles
@@ -42,26 +42,36 @@ def picked_shingles(items: DataFrame) -> DataFrame:
     return picks.select("item_id", "size_class", "f", least["x"].alias("shingle"))
 
 
-def leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """``doc_id, item_id, containment`` of every document that holds at least 0.8 of an item's shingles."""
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _contained(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``key`` (hash of id and text), ``doc_id, item_id, containment`` of every document that holds at least 0.8 of an item's shingles."""
     known = item_shingles(items)
     picked = picked_shingles(known)
     if picked.count() <= BROADCAST_ROWS:
         picked = F.broadcast(picked)
-    key = F.xxhash64("doc_id", "text").alias("key")
+    key = _key().alias("key")
     cut = documents.select(key, five_word_shingles(F.col("text")).alias("s"))
     each = cut.select("key", F.size("s").alias("n"), F.explode_outer("s").alias("shingle"))
     hits = each.join(picked, "shingle").where(F.col("n") >= F.pow(F.lit(2.0), F.col("size_class")) * CONTAINMENT)
     found = hits.select("key", "item_id", "f").distinct().groupBy("key", "item_id").agg(F.count(F.lit(1)).alias("hits")).where(F.col("hits") >= MIN_HITS)
     per_document = found.join(known, "item_id").groupBy("key").agg(F.collect_list(F.struct("item_id", F.col("s").alias("wanted"))).alias("items"))
     texts = documents.select("doc_id", key, "text").join(per_document, "key")
-    own = texts.select("doc_id", "items", F.array_distinct(five_word_shingles(F.col("text"))).alias("s"))
-    pairs = own.select("doc_id", "s", F.explode("items").alias("i"))
+    own = texts.select("key", "doc_id", "items", F.array_distinct(five_word_shingles(F.col("text"))).alias("s"))
+    pairs = own.select("key", "doc_id", "s", F.explode("items").alias("i"))
     share = F.size(F.array_intersect("i.wanted", "s")) / F.size("i.wanted")
-    return pairs.select("doc_id", "i.item_id", share.alias("containment")).where(F.col("containment") >= CONTAINMENT).distinct()
+    return pairs.select("key", "doc_id", "i.item_id", share.alias("containment")).where(F.col("containment") >= CONTAINMENT)
+
+
+def leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc_id, item_id, containment`` of every document that holds at least 0.8 of an item's shingles."""
+    return _contained(documents, items).select("doc_id", "item_id", "containment").distinct()
 
 
 def without_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no item."""
-    bad = leaks(documents, items).select(F.col("doc_id").alias("_leak")).distinct()
-    return documents.join(bad, documents["doc_id"].eqNullSafe(bad["_leak"]), "left_anti")
+    """The documents that hold no item; others with the same id, or also without one, stay."""
+    bad = _contained(documents, items).select(F.col("key").alias("_leak")).distinct()
+    keyed = documents.withColumn("_key", _key())
+    return keyed.join(bad, keyed["_key"] == bad["_leak"], "left_anti").drop("_key")

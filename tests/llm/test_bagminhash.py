@@ -67,5 +67,13 @@ def test_classes_as_brute_force(spark, monkeypatch, direct):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(sizes) and kept.columns == df.columns
 
 
+def test_ids_that_are_absent_or_shared(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (None, texts[4]), (8, texts[4])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in bagminhash.one_of_each(df).collect()]
+    assert len(kept) == 5 and set(kept) == {(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])}
+
+
 def test_empty_table(spark):
     assert bagminhash.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []

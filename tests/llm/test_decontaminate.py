@@ -35,6 +35,14 @@ def test_leaks_as_brute_force(spark):
     assert clean.columns == df.columns
 
 
+def test_only_the_leaking_text_of_an_id_goes(spark):
+    item = "one two three four five six seven eight"
+    rows = [(None, f"before {item} after"), (None, "a clean text of more than five words"), (3, item), (3, "another clean text of more than five words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = decontaminate.without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in clean.collect()} == {rows[1], rows[3]}
+
+
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
