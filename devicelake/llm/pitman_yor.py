@@ -1,21 +1,22 @@
 """Text probabilities from a hierarchical Pitman-Yor language model.
 
-Words are drawn in a Chinese-restaurant franchise.  Each frequent preceding word is a
-*context restaurant* whose dishes are the frequent words and one dish for all the
-rest; all context restaurants share a parent that knows no context.  A rare word is
-then drawn from a restaurant of rare words.  "Frequent" means over one token in
-``CONTEXT_SHARE``, so the number of contexts and dishes is bounded however large the
-corpus is, while every word of it is counted.
-
-The seating is sampled by Gibbs sweeps: in each, all customers of a dish leave and
-are seated anew one after another, given everybody else, and a Metropolis-Hastings
-step decides between the old and the new seating.  Beyond the first 64, customers
-come in groups of a 64th of those seated.  Contexts are sampled in parallel, with the
-parent of the sweep before.  Probabilities are averaged over the last sweeps.
-
-Counts of common words travel with the scoring function (at most ``KNOWN_SHARE``
-words); rarer words are joined with their counts, and none of them is frequent enough
-to make a hot key.
+Words are drawn in a Chinese-restaurant franchise.  Every preceding word is a *context
+restaurant* whose dishes are the words that follow it; all of them share a parent
+that knows no context and serves every word of the training texts, and one dish for
+unknown words.
+
+The counts of all word pairs are a table, one row for each context and dish.  The
+seating is sampled by Gibbs sweeps: in each, all customers of a dish leave and are
+seated anew one after another, given everybody else, and a Metropolis-Hastings step
+decides between the old and the new seating.  Beyond the first 64, customers come in
+groups of a 64th of those seated.  Dishes are sampled in parallel, given the other
+tables and the parent of the sweep before, so a frequent context is spread over
+tasks.  A single customer always has one table and is not sampled.  Probabilities
+are averaged over the last sweeps.
+
+Scores of common pairs travel with the scoring function (fewer than ``KNOWN_SHARE``);
+rarer pairs are joined with their scores, and none of them is frequent enough to make
+a hot key.  Words and pairs are told apart by 64-bit hashes.
 
 Defined results: a null text is only its end; equal rows get equal scores; a null id is
 never held out; an empty training set leaves uniform probabilities.
@@ -24,18 +25,20 @@ never held out; an empty training set leaves uniform probabilities.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicelake.operators.spread import join_spread
 from devicelake.session import new_work_dir
 
-CONTEXT_SHARE = 1024
 KNOWN_SHARE = 1 << 21
 DISCOUNT, STRENGTH = 0.8, 1.0
 SWEEPS, AVERAGED = 6, 4
@@ -63,9 +66,9 @@ def seat(customers: np.ndarray, base: np.ndarray, others: np.ndarray, discount:
     return tables, weight
 
 
-def sweep(customers: np.ndarray, base: np.ndarray, tables: np.ndarray, weight: np.ndarray, discount: float, strength: float, rng) -> tuple[np.ndarray, np.ndarray]:
-    """One Gibbs sweep over a restaurant's dishes."""
-    new_tables, new_weight = seat(customers, base, tables.sum() - tables, discount, strength, rng)
+def sweep(customers: np.ndarray, base: np.ndarray, others: np.ndarray, tables: np.ndarray, weight: np.ndarray, discount: float, strength: float, rng) -> tuple[np.ndarray, np.ndarray]:
+    """One Gibbs sweep over dishes."""
+    new_tables, new_weight = seat(customers, base, others, discount, strength, rng)
     take = np.log(rng.random(len(customers))) < new_weight - weight
     return np.where(take, new_tables, tables), np.where(take, new_weight, weight)
 
@@ -104,148 +107,133 @@ def _pieces(batches: Iterator[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.
             yield batch.slice(i, rows)
 
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """``word`` (hash) and its count ``c``; counted in each task first."""
+def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One hash for each word and the one before it."""
+    b = before.view(np.uint64)
+    return ((b << np.uint64(21)) | (b >> np.uint64(43))).view(np.int64) ^ words
+
+
+def pair_counts(marked: DataFrame) -> DataFrame:
+    """``before, word`` (hashes) of all pairs, and how often each stands in training texts (``customers``) and in all (``n``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches, 20_000):
-            word, c = np.unique(tokens(batch.column("text"))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(c)], names=["word", "c"])
+            words, counts = tokens(batch.column("text"))
+            before = _before(words, counts)
+            training = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool), counts)
+            _, first, at, n = np.unique(_pair(before, words), return_index=True, return_inverse=True, return_counts=True)
+            customers = np.bincount(at, training, len(first)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], words[first], customers, n)], names=["before", "word", "customers", "n"])
 
-    return training.select("text").mapInArrow(count, "word bigint, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
+    counted = marked.select("text", "held_out").mapInArrow(count, "before bigint, word bigint, customers bigint, n bigint")
+    return counted.groupBy("before", "word").agg(F.sum("customers").alias("customers"), F.sum("n").alias("n"))
 
 
-def context_counts(training: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per ``context``, lists of its ``dishes`` and ``customers``; both are places in ``frequent``, or its length for the rest."""
-    size = len(frequent) + 1
+# ---------------------------------------------------------------- the model
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for batch in _pieces(batches):
-            words, counts = tokens(batch.column("text"))
-            place = _place(frequent, words, size - 1)
-            total += np.bincount(_place(frequent, _before(words, counts), size - 1) * size + place, minlength=size * size)
-        cell = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cell // size), pa.array(cell % size), pa.array(total[cell])], names=["context", "dish", "n"])
+def _swept(rows: DataFrame, turn: int) -> DataFrame:
+    """The rows after a sweep over their ``customers``, without the columns ``base`` and ``others`` that it needs."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                rng = np.random.default_rng((turn, len(batch), int(batch["word"].iloc[0]) & 0xFFFFFFFF))
+                given = (batch[c].to_numpy() for c in ("base", "others", "tables", "weight"))
+                tables, weight = sweep(batch["customers"].to_numpy(np.int64), *given, DISCOUNT, STRENGTH, rng)
+                yield batch.drop(columns=["base", "others"]).assign(tables=tables, weight=weight)
 
-    cells = training.select("text").mapInArrow(count, "context bigint, dish bigint, n bigint").groupBy("context", "dish").agg(F.sum("n").alias("n"))
-    return cells.groupBy("context").agg(F.collect_list(F.struct("dish", "n")).alias("x")).select("context", F.col("x.dish").alias("dishes"), F.col("x.n").alias("customers"))
+    return rows.mapInPandas(run, rows.drop("base", "others").schema)
 
 
-# ---------------------------------------------------------------- the model
+def _by_sweep(states: list[DataFrame], key: str, value: Column) -> DataFrame:
+    """Per key, the sums of a value in each of the sweeps: ``s0, s1, ...``"""
+    rows = reduce(DataFrame.unionAll, [s.select(key, F.lit(i).alias("i"), value.alias("x")) for i, s in enumerate(states)])
+    return rows.groupBy(key).agg(*[F.sum(F.when(F.col("i") == i, F.col("x")).otherwise(0.0)).alias(f"s{i}") for i in range(len(states))])
+
+
+def pair_scores(pairs: DataFrame, path: str) -> DataFrame:
+    """Sample the franchise; per pair its hash, ``n``, whether the word is ``known``, and the log probabilities of word (``b``) and pair (``s``)."""
+    spark = pairs.sparkSession
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
-def sample_contexts(contexts: DataFrame, size: int, path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sample the franchise: the contexts' own part of the probabilities, then per averaged sweep their weight of the parent and the parent."""
-    spark = contexts.sparkSession
-    contexts.selectExpr("context", "dishes", "customers", "transform(dishes, x -> 1D) AS tables", "transform(dishes, x -> double('-inf')) AS weight").write.parquet(f"{path}/sweep-0")
-    rng = np.random.default_rng(1)
-    parent = np.full(size, 1 / size)
-    tables, weight = np.ones(size), np.full(size, -np.inf)
-    own, shares, parents = np.zeros((size, size), np.float32), [], []
+    single = F.count_if(F.col("customers") == 1).cast("double").alias("single")
+    contexts = stored(pairs.groupBy("before").agg(F.sum("customers").alias("total"), single), "contexts")
+    words = stored(pairs.groupBy("word").agg(F.sum("customers").alias("c"), single), "words")
+    n, v = (int(x or 0) for x in words.agg(F.sum("c"), F.count_if(F.col("c") > 0)).first())
+
+    start = [F.lit(1.0).alias("tables"), F.lit(float("-inf")).alias("weight")]
+    seated = pairs.where("customers > 1").select("before", "word", "customers", "n", *start, F.lit(0.0).alias("sum"))
+    parent = words.where("c > 0").select("word", "single", F.lit(0.0).alias("customers"), *start)
+    parent_tables, base = float(v), F.lit(1 / (v + 1))
+    rooms, parents, rest, served = [], [], [], []
     for k in range(1, SWEEPS + 1):
-        def run(batches: Iterator[pd.DataFrame], k: int = k, parent: np.ndarray = parent) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                done = [sweep(c, parent[d], t, w, DISCOUNT, STRENGTH, np.random.default_rng((k, u))) for u, d, c, t, w in batch.itertuples(index=False)]
-                yield batch.assign(tables=[t for t, _ in done], weight=[w for _, w in done])
-
-        state = spark.read.parquet(f"{path}/sweep-{k - 1}")
-        state.mapInPandas(run, state.schema).write.parquet(f"{path}/sweep-{k}")
-        rows = spark.read.parquet(f"{path}/sweep-{k}").toArrow().to_pandas()  # bounded: contexts x dishes
-        customers, share = np.zeros(size, np.int64), np.ones(size)
-        for u, dishes, n, t, _ in rows.itertuples(index=False):
-            customers[dishes] += t.astype(np.int64)
-            share[u] = (STRENGTH + DISCOUNT * t.sum()) / (STRENGTH + n.sum())
-            if k > SWEEPS - AVERAGED:
-                own[u, dishes] += (n - DISCOUNT * t) / (STRENGTH + n.sum()) / AVERAGED
-        served = customers > 0
-        even = np.full(size, 1 / size)
-        tables[served], weight[served] = sweep(customers[served], even[served], tables[served], weight[served], DISCOUNT, STRENGTH, rng)
-        t = np.where(served, tables, 0)
-        parent = (np.maximum(customers - DISCOUNT * t, 0) + (STRENGTH + DISCOUNT * t.sum()) / size) / (STRENGTH + customers.sum())
+        taken = seated.groupBy("before").agg(F.sum("tables").alias("taken")).join(contexts, "before").select("before", (F.col("taken") + F.col("single")).alias("taken"))
+        given = join_spread(join_spread(seated, taken, ["before"], salts=4), parent.select("word", base.alias("base")), ["word"], salts=4)
+        seated = stored(_swept(given.withColumn("others", F.col("taken") - F.col("tables")).drop("taken"), k).withColumn(
+            "sum", F.col("sum") + (F.col("tables") if k > SWEEPS - AVERAGED else 0.0)), f"seated-{k}")
+        # every table of a context is a customer of the parent
+        sent = seated.groupBy("word").agg(F.sum("tables").alias("sent"))
+        now = F.col("single") + F.coalesce("sent", F.lit(0.0))
+        # the old seating is no choice once the number of customers has changed
+        weight = F.when(F.col("customers") == now, F.col("weight")).otherwise(float("-inf"))
+        guests = parent.join(sent, "word", "left").withColumns({"customers": now, "weight": weight}).drop("sent")
+        parent = stored(_swept(guests.withColumn("base", F.lit(1 / (v + 1))).withColumn("others", parent_tables - F.col("tables")), k), f"parent-{k}")
+        parent_tables, customers = (float(x or 0) for x in parent.agg(F.sum("tables"), F.sum("customers")).first())
+        new = (STRENGTH + DISCOUNT * parent_tables) / (v + 1)
+        base = (F.col("customers") - DISCOUNT * F.col("tables") + new) / (STRENGTH + customers)
         if k > SWEEPS - AVERAGED:
-            shares.append(share / AVERAGED)
-            parents.append(parent)
-    return own, np.array(shares), np.array(parents)
-
-
-class RareWords:
-    """The restaurant of rare words.  Words with equal counts are alike, so the counts of counts hold all it needs."""
-
-    def __init__(self, counts: np.ndarray, words: np.ndarray):
-        self.counts, self.dishes = counts.astype(np.float64), float(words.sum())
-        once, twice = (float(words[counts == c].sum()) for c in (1, 2))
-        self.discount = min(max(once / (once + 2 * twice), 0.1), 0.95) if once else 0.5
-        self.customers = float((counts * words).sum())
-        rng, mean, sums = np.random.default_rng(2), np.ones(len(counts)), np.zeros(len(counts))
-        each = np.repeat(np.arange(len(counts)), np.minimum(words, 32))  # alike words are sampled up to 32 times
-        tables, weight = np.ones(len(each)), np.full(len(each), -np.inf)
-        for k in range(SWEEPS):
-            others = np.full(len(each), (mean * words).sum())
-            new, new_weight = seat(counts[each], np.full(len(each), 1 / (self.dishes + 1)), others, self.discount, STRENGTH, rng)
-            take = np.log(rng.random(len(each))) < new_weight - weight
-            tables, weight = np.where(take, new, tables), np.where(take, new_weight, weight)
-            mean = np.bincount(each, tables, len(counts)) / np.maximum(np.bincount(each, minlength=len(counts)), 1)
-            sums += mean if k >= SWEEPS - AVERAGED else 0
-        self.tables = sums / AVERAGED
-        self.new = (STRENGTH + self.discount * float((self.tables * words).sum())) / (self.dishes + 1)
-
-    def log10(self, counts: np.ndarray) -> np.ndarray:
-        """Log probability of a rare word by its count; 0 for unknown words."""
-        tables = np.interp(counts, self.counts, self.tables) if len(self.counts) else 0.0
-        own = np.where(counts > 0, np.maximum(counts - self.discount * tables, 0), 0)
-        return np.log10((own + self.new) / (STRENGTH + self.customers))
+            rooms, parents, rest, served = [*rooms, seated], [*parents, parent], [*rest, new], [*served, STRENGTH + customers]
+
+    sweeps = range(AVERAGED)
+    at = lambda i: F.coalesce(f"s{i}", F.lit(0.0))
+    shares = contexts.join(_by_sweep(rooms, "before", F.col("tables")), "before", "left").select(
+        "before", "total", F.array(*[((STRENGTH + DISCOUNT * (F.col("single") + at(i))) / (STRENGTH + F.col("total"))).cast("float") for i in sweeps]).alias("share"))
+    bases = words.join(_by_sweep(parents, "word", F.col("customers") - DISCOUNT * F.col("tables")), "word", "left").select(
+        "word", "c", F.array(*[((at(i) + rest[i]) / served[i]).cast("float") for i in sweeps]).alias("base"))
+    every = pairs.where("customers < 2").select("before", "word", "customers", "n", F.col("customers").cast("double").alias("tables")).unionByName(
+        seated.select("before", "word", "customers", "n", (F.col("sum") / AVERAGED).alias("tables")))
+    joined = join_spread(join_spread(every, shares, ["before"], salts=4), bases, ["word"], salts=4)
+    own = (F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + F.col("total"))
+    shared = reduce(add, [F.col("share")[i].cast("double") * F.col("base")[i] for i in sweeps]) / AVERAGED
+    turned = F.shiftleft("before", 21).bitwiseOR(F.shiftrightunsigned("before", 43))
+    return stored(joined.select(
+        turned.bitwiseXOR(F.col("word")).alias("pair"), "n", (F.col("c") > 0).alias("known"),
+        F.log10((F.col("c") + 0.5) / (n + 0.5 * (v + 1))).alias("b"), F.log10(own + shared).alias("s")), "scores")
 
 
 def score(documents: DataFrame, held_out: str = "coalesce(crc32(cast(doc_id AS string)) % 5 = 1, false)") -> DataFrame:
     """Learn from the documents that are not held out, and score all."""
     spark, path = documents.sparkSession, new_work_dir(documents.sparkSession, "pitman-yor")
-    marked = documents.select("doc_id", "text", F.expr(held_out).alias("held_out"))
-    training = marked.where("NOT held_out")
-    word_counts(training).write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    n, v = (int(x or 0) for x in words.agg(F.sum("c"), F.count("c")).first())
-    known = words.where(F.col("c") > n / KNOWN_SHARE).toArrow().to_pandas().sort_values("word")  # fewer than KNOWN_SHARE words
-    known_words, known_counts = known["word"].to_numpy(np.int64), known["c"].to_numpy(np.int64)
-    is_frequent = known_counts > n / CONTEXT_SHARE
-    frequent = known_words[is_frequent]
-    size = len(frequent) + 1
-    own, shares, parents = sample_contexts(context_counts(training, frequent), size, path)
-    of_counts = words.where(F.col("c") <= n / CONTEXT_SHARE).groupBy("c").agg(F.count("word").alias("words")).toArrow().to_pandas().sort_values("c")
-    rare = RareWords(of_counts["c"].to_numpy(np.int64), of_counts["words"].to_numpy(np.int64))
-    context_logs = np.log10(own + np.einsum("su,sz->uz", shares, parents)).astype(np.float32)
-    base = lambda c: np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
-    known_base, known_logs = base(known_counts), np.where(is_frequent, 0.0, rare.log10(known_counts))
+    marked = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.expr(held_out).alias("held_out"))
+    pair_counts(marked).write.option("compression", "zstd").parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    n, every = (int(x or 0) for x in pairs.agg(F.sum("customers"), F.sum("n")).first())
+    scores = pair_scores(pairs, path)
+    common = scores.where(F.col("n") > every / KNOWN_SHARE).toArrow().to_pandas().sort_values("pair")  # fewer than KNOWN_SHARE pairs
+    common_pairs = common["pair"].to_numpy(np.int64)
+    values = [common[c].to_numpy(np.float64) for c in ("known", "b", "s")]
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
             words, counts = tokens(batch.column("text"))
             row = np.repeat(np.arange(len(counts)), counts)
-            place, before = _place(frequent, words, size - 1), _place(frequent, _before(words, counts), size - 1)
-            at = _place(known_words, words, -1)
+            pair = _pair(_before(words, counts), words)
+            at = _place(common_pairs, pair, -1)
             seen = at >= 0
-            logs = context_logs[before, place].astype(np.float64)
-            logs[seen] += known_logs[at[seen]]
-            bases = np.where(seen, known_base[at] if len(known_base) else 0.0, 0.0)
-            sums = [np.bincount(row, x, len(counts)) for x in (seen, bases, logs)]
-            rest, cut = words[~seen], np.concatenate(([0], np.cumsum(np.bincount(row[~seen], minlength=len(counts)))))
+            known, b, s = (np.bincount(row[seen], x[at[seen]], len(counts)) for x in values)
+            cut = np.concatenate(([0], np.cumsum(np.bincount(row[~seen], minlength=len(counts)))))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(counts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
-                 pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(rest))],
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(counts), pa.array(known.astype(np.int64)), pa.array(b), pa.array(s),
+                 pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(pair[~seen]))],
                 names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"])
 
-    marked.withColumn("doc_id", F.col("doc_id").cast("long")).select("doc_id", "text", "held_out").mapInArrow(
+    marked.mapInArrow(
         parts, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, rest array<bigint>").write.option("compression", "zstd").parquet(f"{path}/parts")
     scored = spark.read.parquet(f"{path}/parts").withColumn("row", F.monotonically_increasing_id())
-
-    def rare_logs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            c = batch["c"].to_numpy()
-            yield pd.DataFrame({"word": batch["word"], "b": base(c), "s": rare.log10(c)})
-
-    looked_up = words.where(F.col("c") <= n / KNOWN_SHARE).mapInPandas(rare_logs, "word bigint, b double, s double")
-    absent = np.zeros(1, np.int64)
-    unknown_base, unknown = float(base(absent)[0]), float(rare.log10(absent)[0])
-    found = scored.select("row", F.explode("rest").alias("word")).join(looked_up, "word", "left").groupBy("row").agg(
-        F.count("b").alias("k"), F.sum(F.coalesce("b", F.lit(unknown_base))).alias("b"), F.sum(F.coalesce("s", F.lit(unknown))).alias("s"))
+    rare = scores.where(F.col("n") <= every / KNOWN_SHARE).drop("n")
+    found = scored.select("row", F.explode("rest").alias("pair")).join(rare, "pair").groupBy("row").agg(
+        F.count_if("known").alias("k"), F.sum("b").alias("b"), F.sum("s").alias("s"))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return scored.drop("rest").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("n_known", "k"), F.lit(n).cast("long").alias("train_tokens"), plus("base_score", "b"), plus("score", "s"))

@@ -9,7 +9,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from devicelake.llm import pitman_yor
 
@@ -49,11 +51,25 @@ def test_scores(spark, monkeypatch):
     assert per_token("score") > per_token("base_score") + 0.2  # bigrams are worth over a third of the perplexity here
 
 
-def test_rare_words_sum_to_one():
-    counts, words = np.array([1, 2, 3, 50]), np.array([500, 90, 20, 2])
-    rare = pitman_yor.RareWords(counts, words)
-    total = (10 ** rare.log10(counts) * words).sum() + 10 ** rare.log10(np.zeros(1))[0]
-    assert total == pytest.approx(1, abs=1e-6)
+def test_probabilities_sum_to_one(spark, scratch):
+    texts = [t for t in corpus() if t]
+    vocabulary = sorted({w.lower() for t in texts for w in WORD.findall(t)})
+    # after the same word, every known word, the end and an unknown word
+    asked = [f"w1 {w}" for w in vocabulary if w != "É".lower()] + ["w1 É", "w1", "w1 unheard"]
+    rows = [(t, False) for t in texts] + [(t, True) for t in asked]
+    pairs = pitman_yor.pair_counts(spark.createDataFrame(rows, "text string, held_out boolean")).localCheckpoint()
+    scores = {r.pair: r.s for r in pitman_yor.pair_scores(pairs, scratch).collect()}
+    word = pitman_yor.tokens(pa.array(["w1"]))[0][:1]
+    after = np.array([r.word for r in pairs.where(F.col("before") == int(word[0])).collect()])
+    assert sum(10 ** scores[int(p)] for p in pitman_yor._pair(np.repeat(word, len(after)), after)) == pytest.approx(1, abs=1e-5)
+
+
+def test_rare_words_know_their_context(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"a{i} b{i}" for i in rng.choices(range(3000), k=20)) for _ in range(900)]
+    got = pitman_yor.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("held_out").collect()
+    gain = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
+    assert gain > 1  # every second word follows from the one before it
 
 
 def test_seating_follows_the_process():
