@@ -13,6 +13,11 @@ from devicelake.session import new_work_dir
 from devicelake.sources.tables import read_table
 
 
+#: Tags that begin or end a paragraph; others stand inside one.
+BLOCK_TAGS = ("address|article|aside|blockquote|body|button|caption|center|dd|details|dialog|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|header|hr|html|"
+              "legend|li|main|menu|nav|ol|option|p|pre|section|select|summary|table|tbody|td|textarea|tfoot|th|thead|tr|ul")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or else in the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -45,10 +50,11 @@ def page_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     A page's title is its heading, its address without query the path.
     """
     pages = read_table(spark, base_dir, "pages")
-    body = F.regexp_replace("html", r"(?s)<(script|style|title)\b.*?</\1>", "\n")
+    body = F.regexp_replace("html", r"(?s)<(script|style|title)\b.*?</\1>", "\n\n")
+    lines = F.regexp_replace(F.regexp_replace(body, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n\n"), r"(?i)<br\b[^>]*>", "\n")
     files = pages.select(
         F.col("page_id").alias("file_id"), F.regexp_replace("url", r"^[a-z]+://|[?#].*$", "").alias("path"),
-        F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1).alias("heading"), F.regexp_replace(body, r"<[^>]*>", "\n").alias("text"))
+        F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1).alias("heading"), F.regexp_replace(lines, r"<[^>]*>", "").alias("text"))
     return licenses.scan(files).withColumnRenamed("file_id", "page_id")
 
 

@@ -1,8 +1,9 @@
 """Licences of files or pages, by their own notice or by that of a directory above them.
 
-A text's headers and paragraphs, and whole licence files, are compared with known
-notices as sparse TF-IDF vectors: words of a block are joined with the notices'
-words, and the products summed up to a cosine.  A file whose *heading* is a notice
+A text's heading, its lines and its paragraphs are compared with known notices as
+sparse TF-IDF vectors: words of a block are joined with the notices' words, and the
+products summed up to a cosine.  A paragraph ends at an empty line, so a notice that
+is wrapped over several lines is compared as a whole.  A file whose *heading* is a notice
 speaks for its directory.  Every other file without a notice of its own takes the
 licence of its nearest ancestor directory that has one.
 
@@ -68,8 +69,10 @@ def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES)
     entries = index.collect()  # as many as the fixed notices have words
     idf = {r.term: r.idf for r in entries}
     unknown = math.log(1 + len(notices)) ** 2
+    text = F.lower(F.coalesce("text", F.lit("")))
+    wrapped = F.filter(F.transform(F.split(text, r"\n\s*\n"), lambda p: F.trim(p)), lambda p: p.contains("\n"))
     blocks = F.concat(F.array(F.struct(F.lit(True).alias("heading"), F.lower(F.coalesce("heading", F.lit(""))).alias("block"))),
-                      F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), "\n"), lambda b: F.struct(F.lit(False).alias("heading"), b.alias("block"))))
+                      F.transform(F.concat(F.split(text, "\n"), wrapped), lambda b: F.struct(F.lit(False).alias("heading"), b.alias("block"))))
     telling = telling_terms(entries)
     # a search for the plain words spares most blocks the split into terms
     each = files.select("file_id", F.posexplode(blocks).alias("place", "b")).where(reduce(or_, [F.col("b.block").contains(t) for t in telling]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from devicelake.llm import licenses
+import textwrap
+
+from devicelake.llm import jobs, licenses
 
 MIT, APACHE, GPL = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 3."
 
@@ -32,5 +34,18 @@ def test_every_notice_finds_itself(spark):
     assert all(got[i].license == name and got[i].cosine > 0.999 for i, (name, _) in enumerate(licenses.NOTICES))
 
 
+def test_notices_with_tags_inside_and_wrapped_texts(spark, scratch):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    mit = licenses.NOTICES[[len(t) > 300 for _, t in licenses.NOTICES].index(True)][1]
+    pages = {
+        1: ("<div>Words before<p>Licensed under the <a href='x'>Apache License</a>, <b>Version 2.0</b></p>words after</div>", "Apache-2.0"),
+        2: (f"<p>Some words.</p><pre>Copyright somebody\n\n{bsd}\n\n1. more</pre>", "BSD-3-Clause"),
+        3: (f"<p>{'<br>'.join(textwrap.wrap(mit, 30))}</p>", "MIT"),
+        4: ("<p>Apache</p><p>License</p><p>Version 2.0</p>", None)}
+    rows = [(i, f"http://site{i}.com/page", f"<html><title>Page</title><body>{html}</body></html>") for i, (html, _) in pages.items()]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert {r.page_id: r.license for r in jobs.page_licenses(spark, scratch).collect()} == {i: name for i, (_, name) in pages.items()}
+
+
 def test_empty_table(spark):
     assert licenses.scan(spark.createDataFrame([], "file_id int, path string, heading string, text string")).collect() == []
