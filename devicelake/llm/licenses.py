@@ -3,8 +3,8 @@
 A text's heading, its lines and its paragraphs are compared with known notices as
 sparse TF-IDF vectors: words of a block are joined with the notices' words, and the
 products summed up to a cosine.  A paragraph ends at an empty line, so a notice that
-is wrapped over several lines is compared as a whole.  A file whose *heading* is a notice
-speaks for its directory.  Every other file without a notice of its own takes the
+is wrapped over several lines is compared as a whole.  A file speaks for its directory if its *heading* is a notice,
+or if it has a notice and the name of a licence file, such as ``LICENSE`` or ``COPYING``.  Every other file without a notice of its own takes the
 licence of its nearest ancestor directory that has one.
 
 Only DataFrame functions are used.  The notices are a fixed list, so their words can
@@ -29,6 +29,9 @@ from devicelake.operators.spread import join_spread
 from devicelake.llm.license_notices import NOTICES
 
 MIN_COSINE = 0.75
+_KINDS = "mit|isc|bsd|apache|mpl|[al]?gpl|cc"
+#: The end of the path of a licence file: LICENSE, COPYING.LESSER, MIT-LICENSE.txt, license.html, licensing/
+LICENSE_FILE = rf"(?i)(^|/)((?:{_KINDS})[-._])?((un)?licen[cs]es?|licensing|copying)([-._](?:{_KINDS}|lesser|txt|md|rst|html?|php)[-._\w]*)?/?$"
 #: Function words carry no weight.
 IGNORED = "a all an and any are by for from has in into is it its of on or that the this to under with you your we not be can may".split()
 
@@ -93,7 +96,10 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFram
     stated = stated_licenses(files, notices)
     own = paths.join(stated, "file_id", "left")
     parent = F.array_join(F.slice("parts", F.lit(1), F.greatest(F.size("parts") - 1, F.lit(0))), "/")
-    votes = own.where("in_heading and parts is not null").groupBy(parent.alias("directory"), "license").agg(F.count(F.lit(1)).alias("n"))
+    path = F.array_join("parts", "/")
+    named = path.rlike(LICENSE_FILE)
+    directory = F.when(named, F.regexp_replace(path, LICENSE_FILE, "")).otherwise(parent)
+    votes = own.where(F.col("license").isNotNull() & F.col("parts").isNotNull() & (F.col("in_heading") | named)).groupBy(directory.alias("directory"), "license").agg(F.count(F.lit(1)).alias("n"))
     ranked = votes.groupBy("directory").agg(F.min(F.struct((-F.col("n")).alias("n"), "license")).alias("v")).select("directory", F.col("v.license").alias("inherited"))
     above = F.transform(F.sequence(F.lit(1), F.size("parts") - 1), lambda i: F.struct(i.alias("depth"), F.array_join(F.slice("parts", F.lit(1), i), "/").alias("directory")))
     silent = own.where("license is null and size(parts) > 1").select("file_id", F.explode(above).alias("a")).select("file_id", "a.*")

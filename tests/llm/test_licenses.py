@@ -34,6 +34,17 @@ def test_every_notice_finds_itself(spark):
     assert all(got[i].license == name and got[i].cosine > 0.999 for i, (name, _) in enumerate(licenses.NOTICES))
 
 
+def test_licence_files_known_by_their_path(spark):
+    named = ["LICENSE", "COPYING", "license.html", "MIT-LICENSE.txt", "LICENSE-MIT", "licensing/"]
+    other = ["page", "driving-license-test.html", "copying-machines.html"]
+    rows = [(f"{name}:{part}", f"site{i}.com/{path}", "Title", text) for i, name in enumerate(named + other)
+            for part, path, text in [("file", name, f"Words before\n\n{MIT}\n\nWords after"), ("below", "docs/deep/page", "nothing")]]
+    got = {r.file_id: (r.license, r.directory) for r in licenses.scan(spark.createDataFrame(rows, "file_id string, path string, heading string, text string")).collect()}
+    assert all(got[f"{name}:file"] == ("MIT", None) for name in named + other)
+    assert {name: got[f"{name}:below"] for name in named} == {name: ("MIT", f"site{i}.com") for i, name in enumerate(named)}
+    assert all(got[f"{name}:below"] == (None, None) for name in other)
+
+
 def test_notices_with_tags_inside_and_wrapped_texts(spark, scratch):
     bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
     mit = licenses.NOTICES[[len(t) > 300 for _, t in licenses.NOTICES].index(True)][1]
