@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devicelake.llm import (bagminhash, bpe, chunk_dedup, decontaminate, licenses, line_quality, pitman_yor,
-                            suffix_dedup, token_store, warc_index)
+from devicelake.llm import (bagminhash, bpe, chunk_dedup, decontaminate, fill_middle, language_id, licenses, line_quality, pitman_yor,
+                            ranked_search, suffix_dedup, token_store, warc_index)
 from devicelake.session import new_work_dir
 from devicelake.sources.tables import read_table
 
@@ -86,3 +86,26 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
 def copied_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with passages copied from earlier ones, found by content-defined chunks."""
     return chunk_dedup.repeated_passages(read_table(spark, base_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths of them."""
+    documents = read_table(spark, base_dir, "documents")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(5)) == 0
+    found = language_id.predict(documents.select("doc_id", "text", held_out.alias("held_out")), documents.where(~held_out),
+                                tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"),
+                                        new_work_dir(spark, "search-index"), k=50)
+
+
+def fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store all documents as compressed frames, move their middles to the end, and read the results back."""
+    path = new_work_dir(spark, "frames")
+    fill_middle.write_frames(read_table(spark, base_dir, "documents"), f"{path}/texts")
+    fill_middle.rearrange(spark.read.parquet(f"{path}/texts")).write.option("compression", "none").parquet(f"{path}/rearranged")
+    return fill_middle.digests(spark.read.parquet(f"{path}/rearranged"))
