@@ -40,7 +40,7 @@ TERMS_AT_ONCE = 200_000
 #: Documents of a segment, blocks of a posting list at most, and documents of a block with a summary at least.
 SEGMENT_DOCUMENTS = 4096
 LIST_BLOCKS = 8
-LEAST_SUMMARY = 16
+LEAST_SUMMARY = 256
 
 #: Random projections that tell how similar documents are.
 PROJECTIONS = 24
@@ -125,16 +125,17 @@ def segment(docs: pd.DataFrame) -> dict[str, np.ndarray]:
     owner = np.repeat(np.arange(len(docs)), np.diff(starts))
     order = np.argsort(held, kind="stable")
     names, begins = np.unique(held[order], return_index=True)
-    local = np.searchsorted(names, held)
-    lists, most = [0], np.maximum.reduceat(impacts[order], begins)
+    owner, by_term = owner[order], impacts[order]
+    lists, most = [0], np.maximum.reduceat(by_term, begins)
     blocks, summaries = [], []
-    for docs_of_term in np.split(owner[order], begins[1:]):
+    for docs_of_term in np.split(owner, begins[1:]):
         for block in np.array_split(docs_of_term, max(1, min(LIST_BLOCKS, len(docs_of_term) // LEAST_SUMMARY))):
             blocks.append(block)
             best = np.zeros(len(names), np.int32)
             if len(block) >= LEAST_SUMMARY:
-                at, _ = _gather(starts, block)
-                np.maximum.at(best, local[at], impacts[at])
+                inside = np.zeros(len(docs), bool)
+                inside[block] = True
+                best = np.maximum.reduceat(np.where(inside[owner], by_term, 0), begins)
             summaries.append((np.flatnonzero(best), best[best > 0]))
         lists.append(len(blocks))
     return {
