@@ -92,7 +92,7 @@ class FrameWriter:
     """Collects text, and whole frames of other texts, as frames."""
 
     def __init__(self) -> None:
-        self._writer = zstandard.ZstdCompressor(level=3)
+        self._writer = zstandard.ZstdCompressor(level=6)
         self.start()
 
     def start(self) -> None:
