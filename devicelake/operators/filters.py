@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,16 @@ def working_view(df: DataFrame) -> DataFrame:
         "organizationId", "channelId", "datastreamId", "deviceId",
         epoch_col().alias("date_epoch"), "value",
     )
+
+
+@contextmanager
+def persisted_view(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """The working view, kept for several analyses: computed by the first one, released at the end of the block.
+
+    What does not fit in memory goes to disk, and the blocks of a lost executor are computed again.
+    """
+    view = working_view(df).persist(level)
+    try:
+        yield view
+    finally:
+        view.unpersist()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devicelake.functions.streams import stream_is
+from devicelake.functions.time import hour_start
 from devicelake.model import HOUR_MS
 from devicelake.operators.sequence import with_previous
 
@@ -76,3 +77,29 @@ def uptime(df: DataFrame, anchor_ms: int, hours: float, chunk_ms: int = HOUR_MS)
         F.sum(F.when(F.col("_state") == "on", overlap).otherwise(F.lit(0))).alias("on_ms"))
     return agg.select("deviceId", F.col("known_ms").cast("bigint"), F.col("on_ms").cast("bigint"),
                       F.when(F.col("known_ms") > 0, F.col("on_ms") / F.col("known_ms")).alias("uptime"))
+
+
+def connected_hourly(df: DataFrame, start_ms: int, end_ms: int, chunk_ms: int = HOUR_MS) -> DataFrame:
+    """Peak and mean number of connected devices for each clock hour from ``start_ms`` to ``end_ms``.
+
+    Every switch adds or takes away one device.  The counts of an hour's milliseconds are
+    summed up within the hour, on top of what all earlier hours add up to, so that no task
+    sees more than one hour.  Of several readings of a device in one millisecond the last counts.
+    """
+    last = states(df).groupBy("deviceId", "epoch").agg(F.max(F.struct("_id", "state")).alias("r")).select(
+        "deviceId", "epoch", "r._id", "r.state")
+    switches = state_changes(last, chunk_ms).where("to_state = 'on' or from_state = 'on'").select(
+        F.col("date_epoch").alias("ms"), F.when(F.col("to_state") == "on", 1).otherwise(-1).alias("change"))
+    first, final = (ms // HOUR_MS * HOUR_MS for ms in (start_ms, end_ms))
+    hours = df.sparkSession.range(first, final + 1, HOUR_MS).select(F.col("id").alias("ms"), F.lit(0).alias("change"))
+    steps = switches.unionByName(hours).groupBy("ms").agg(F.sum("change").alias("change")).withColumn("hour_start", hour_start(F.col("ms")))
+    totals = steps.groupBy("hour_start").agg(F.sum("change").alias("total"))
+    before = totals.select("hour_start", (F.sum("total").over(Window.orderBy("hour_start")) - F.col("total")).alias("before"))
+    inside = Window.partitionBy("hour_start").orderBy("ms")
+    until = F.lead("ms", 1).over(inside)
+    counts = steps.where(F.col("hour_start").between(first, final)).join(before, "hour_start").select(
+        "hour_start", "ms", (F.col("before") + F.sum("change").over(inside)).alias("connected"),
+        (F.coalesce(until, F.col("hour_start") + HOUR_MS) - F.col("ms")).alias("lasted"))
+    return counts.groupBy("hour_start").agg(
+        F.max("connected").alias("peak"), F.min_by("ms", F.struct(-F.col("connected"), "ms")).alias("peak_ms"),
+        (F.sum(F.col("connected") * F.col("lasted")) / HOUR_MS).alias("avg"))

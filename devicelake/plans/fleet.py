@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from devicelake.functions.time import day_number
-from devicelake.model import DEFAULT_ANCHOR_MS, HOUR_MS, KEY
-from devicelake.operators import approx, clustering, coverage, coverage_map, devices, forecast, graph, presence
+from devicelake.model import DEFAULT_ANCHOR_MS, HOUR_MS, KEY, SPAN_END_MS, SPAN_START_MS
+from devicelake.operators import activity, approx, change_points, clustering, coverage, coverage_map, devices, forecast, graph, presence
+from devicelake.session import new_work_dir
 from devicelake.sources import tables
 
 
@@ -157,3 +158,18 @@ def approx_top_values(spark: SparkSession, base_dir: str, k: int = 10, eps: floa
 def sample_points_by_stream(spark: SparkSession, base_dir: str, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
     return approx.sample_by_stream(_dp(spark, base_dir), fraction, seed)
+
+
+def connected_devices_hourly(spark: SparkSession, base_dir: str, span_start: int = SPAN_START_MS, span_end: int = SPAN_END_MS) -> DataFrame:
+    return presence.connected_hourly(_dp(spark, base_dir), span_start, span_end)
+
+
+def coverage_change_points(spark: SparkSession, base_dir: str, penalty: float = 2, min_readings: int = 10) -> DataFrame:
+    return change_points.change_points(_dp(spark, base_dir), penalty, min_readings)
+
+
+def active_devices_any_period(spark: SparkSession, base_dir: str, end_ms: int = 1296871200000, hours=(1, 24, 168, 236)) -> DataFrame:
+    """Store hourly activity summaries of the collection, then answer the periods from them alone."""
+    store = new_work_dir(spark, "activity")
+    activity.hourly_activity(_dp(spark, base_dir)).write.parquet(store)
+    return activity.active_devices(spark.read.parquet(store), end_ms, hours)

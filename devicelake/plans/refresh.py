@@ -13,7 +13,7 @@ from devicelake.plans.ingest import merge_dumps_into_collection, rows_to_merge
 from devicelake.plans.keyed import SUMMARY_COLUMNS, upsert_store
 from devicelake.session import cut_lineage
 from devicelake.sources import tables, versioned
-from devicelake.sources.store import read_collection, write_collection
+from devicelake.sources.store import collection_or_empty, read_collection, write_collection
 
 
 def touched_summaries(added: DataFrame, collection: DataFrame, stored: DataFrame, since_ms: int = DEFAULT_SINCE_MS) -> DataFrame:
@@ -42,6 +42,12 @@ def refresh_summaries_from_dumps(spark: SparkSession, base_dir: str, organizatio
     return touched_summaries(added, tables.datapoints(spark, base_dir), tables.summary_docs(spark, base_dir), since_ms)
 
 
+def quarantine_new(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Append rejected lines that the quarantine lacks; a line that repeats within a file is kept as often."""
+    held = collection_or_empty(spark, path, rejects.schema)
+    write_collection(cut_lineage(null_safe_join(rejects, held, rejects.columns, "left_anti")), path, mode="append")
+
+
 def refresh_stores(spark: SparkSession, lines: DataFrame, collection_path: str, summaries_root: str, rejects_path: str,
                    organization: str = "org_fleet_north", since_ms: int = DEFAULT_SINCE_MS) -> DataFrame:
     """Load dump lines into a collection and replace the touched documents of a versioned summary store.
@@ -49,10 +55,10 @@ def refresh_stores(spark: SparkSession, lines: DataFrame, collection_path: str,
     Summaries are stored before the points: a run that stops in between is made good
     by the next, which finds the same points to be new.  After a whole run another
     one changes nothing and returns no rows.  Lines that cannot be parsed are appended
-    to ``rejects_path``, by every run that is given them.
+    to ``rejects_path`` unless it holds them already.
     """
     parsed = ingest.parse_lines(lines)
-    write_collection(ingest.rejects(parsed), rejects_path, mode="append")
+    quarantine_new(spark, ingest.rejects(parsed), rejects_path)
     collection = read_collection(spark, collection_path)
     added = cut_lineage(rows_to_merge(ingest.to_datapoints(parsed, organization), collection))
     current = versioned.latest_version(spark, summaries_root)

@@ -41,10 +41,19 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def superseded_versions(spark: SparkSession, root: str) -> list[str]:
+    """Complete versions that are no longer read, for the owner's retention policy to delete."""
+    return complete_versions(spark, root)[:-1]
+
+
+def new_version_name() -> str:
+    return f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, root: str, format: str = "parquet",
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, name: str | None = None) -> str:
     """Write ``df`` as a new version of the store and return its path."""
-    path = f"{root.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/{name or new_version_name()}"
     writer = df.write.format(format).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

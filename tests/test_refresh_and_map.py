@@ -67,4 +67,6 @@ def test_refresh_touches_new_series_only_and_once(spark, data_root, scratch):
     run = lambda: refresh.refresh_stores(spark, lines, f"{scratch}/points", f"{scratch}/summaries", f"{scratch}/rejects")
     first = {r._id: (r["count"], r.accumulators, r.new_points) for r in run().collect()}
     assert first and first == {r._id: (r["count"], r.accumulators, r.new_points) for r in want.collect()}
+    rejected = spark.read.parquet(f"{scratch}/rejects").count()
     assert run().count() == 0
+    assert spark.read.parquet(f"{scratch}/rejects").count() == rejected > 0
