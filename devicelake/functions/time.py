@@ -39,3 +39,8 @@ def window_start(epoch: Column, width_ms: int) -> Column:
 def day_number(epoch: Column) -> Column:
     """UTC days since 1970 of the epoch."""
     return F.floor(epoch / F.lit(DAY_MS)).cast("bigint")
+
+
+def stored_ms(_id: Column) -> Column:
+    """When a point was stored, from the hexadecimal seconds that its ``_id`` begins with; null if it does not."""
+    return F.when(_id.rlike("^[0-9a-fA-F]{8}"), F.conv(F.substring(_id, 1, 8), 16, 10).cast("bigint") * 1000)

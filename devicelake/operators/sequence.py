@@ -82,6 +82,19 @@ def with_last_known(df: DataFrame, by: Sequence[str], order: Sequence[str], valu
         *df.columns, F.coalesce("_known", "_before").alias(f"known_{value}"))
 
 
+def with_max_before(df: DataFrame, by: Sequence[str], order: str, value: str, chunk: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the group's earlier rows in ``order``; null for the first.
+
+    ``chunk`` is a column that never falls along ``order``.  Windows run within a chunk; what came
+    before it is taken from one row for each chunk.  ``by`` may be empty for an order over all rows.
+    """
+    inside = F.max(value).over(Window.partitionBy(*by, chunk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    earlier = F.max("_top").over(Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1))
+    tops = df.groupBy(*by, chunk).agg(F.max(value).alias("_top")).select(*by, chunk, earlier.alias("_earlier"))
+    joined = null_safe_join(df.withColumn("_inside", inside), tops, [*by, chunk])
+    return joined.select(*df.columns, F.greatest("_inside", "_earlier").alias(name))
+
+
 def chunked_range_window(df: DataFrame, by: Sequence[str], time_col: str, value_col: str,
                          window_ms: int, chunk_ms: int | None = None) -> DataFrame:
     """Trailing time-window mean and count per row: rows of the same group with
