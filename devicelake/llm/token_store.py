@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
@@ -33,10 +34,10 @@ from pyspark.sql import functions as F
 PRECISION = 20
 #: The coders' states stay in [LOW, LOW << 32).
 LOW = np.uint64(1 << 31)
-LANES = 1024
+LANES = 8192
 BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 1 << 22
-CHECKPOINT_STEPS = 512
+CHECKPOINT_STEPS = 64
 #: Words whose ids a worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 700_000
 
@@ -155,7 +156,8 @@ class WordEncoder:
     @staticmethod
     def _pieces(word: str) -> tuple[str, str]:
         """A word without a single closing mark after a letter, in lower case if it is all letters; the mark."""
-        body, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+        # The lower case of some letters ends in a combining mark, which stays with what follows.
+        body, mark = (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].lower()[-1:].isalpha() else (word, "")
         if body.isascii():
             return (body.lower() if body.isalpha() else body), mark
         plain = body.isalpha() and "\u03a3" not in body and is_normalized("NFC", body)  # a capital sigma's lower case depends on its place
@@ -182,11 +184,11 @@ class WordEncoder:
         lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if new := [w for w in words if w not in self.known]:
+        if new := list(filterfalse(self.known.__contains__, words)):
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known, new = {"": b""}, words
             self._learn([w for w in new if w])
-        blobs = [self.known[w] for w in words]
+        blobs = list(map(self.known.__getitem__, words))
         sizes = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
         flat, begins = np.frombuffer(b"".join(blobs), "<u4"), np.cumsum(sizes) - sizes
         at = coded.indices.to_numpy(zero_copy_only=False)
@@ -212,11 +214,11 @@ def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
 
 # ---------------------------------------------------------------- writing and reading
 
-def _segment(part: int, number: int, docs: list[np.ndarray], lengths: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+def _segment(part: int, number: int, docs: list[pa.Array], lengths: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
     flat, sizes = np.concatenate(ids), np.concatenate(lengths)
     symbols, frequencies = frequency_table(flat)
     row = {
-        "part": part, "segment": number, "n_ids": len(flat), "doc_ids": pa.array(np.concatenate(docs), from_pandas=True).to_pylist(),
+        "part": part, "segment": number, "n_ids": len(flat), "doc_ids": pa.concat_arrays(docs).to_pylist(),
         "lengths": sizes.tolist(), "symbols": symbols.astype("<u4").tobytes(), "frequencies": frequencies.astype("<u4").tobytes(),
         "blocks": [encode_block(flat[i:i + BLOCK_IDS], symbols, frequencies) for i in range(0, len(flat), BLOCK_IDS)],
     }
@@ -235,7 +237,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
             for i in range(0, batch.num_rows, 2000):
                 some = batch.slice(i, 2000)
                 flat, counts = encoder(tokenizer_path).encode(some.column("text"))
-                docs.append(some.column("doc_id").to_numpy(zero_copy_only=False))
+                docs.append(some.column("doc_id"))  # as integers: with a null among them, NumPy would make them floats
                 lengths.append(counts + 1)
                 ids.append(_with_end(flat, counts, end_id))
                 held += len(ids[-1])

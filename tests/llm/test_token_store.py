@@ -18,6 +18,7 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json
 TEXTS = [
     "Hello, World. It's a test... isn't it?", "", None, "   \n\t ", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>.", "x.y. U.S.A., 3.14,",
     "É é İstanbul ΑΣ ΟΔΟΣ, ǅ", "word " * 3000, "z" * 5000, "tab\tseparated\x0bvertical\x0cfeed em\xa0nbsp", "日本語 テキスト。 한국어", "…,. ,,, ..", "a. b, c.,",
+    "İ, İ. Iİ, i̇, ŉ. ǰ, ΐ. ß, İSTANBUL.",
 ]
 
 
@@ -50,6 +51,7 @@ def test_words_encode_as_whole_texts():
 
 def test_store_round_trip(spark, scratch):
     rows = [(7 * i % 101, TEXTS[i % len(TEXTS)], "extra", 1) for i in range(60)] + [(None, "no id", None, 2)]
+    rows += [((1 << 60) + i, "large id", None, 3) for i in (1, 3)]
     df = spark.createDataFrame(rows, "doc_id long, text string, start string, part int")
     token_store.write_tokens(df.repartition(5), f"{scratch}/store", TOKENIZER, end_id=1)
     got = [tuple(r) for r in token_store.read_tokens(spark, f"{scratch}/store").collect()]
