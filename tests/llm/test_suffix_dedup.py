@@ -43,5 +43,14 @@ def test_passages_as_brute_force(spark):
             assert set(range(k, k + 50)) <= covered[i]
 
 
+def test_texts_that_share_an_id(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(rng.choices([f"w{i}" for i in range(4000)], k=n))
+    one, two = prose(60), prose(60)
+    rows = [(1, f"{one} {prose(9)}"), (1, f"{two} {prose(9)}"), (2, f"{prose(5)} {one}"), (3, f"{prose(7)} {two}")]
+    got = suffix_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(2, 1, 5, 60), (3, 1, 7, 60)]
+
+
 def test_empty_table(spark):
     assert suffix_dedup.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
