@@ -32,6 +32,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 #: Queries, and their terms, for which documents are indexed and searched at once.
 QUERIES_AT_ONCE = 5_000
@@ -102,9 +103,20 @@ def impact(count, length_part):
     return 1_000_000_000 * count // (1000 * count + 20 * length_part)
 
 
-SEGMENT = ("no_id array<boolean>, doc_id array<bigint>, doc_start array<int>, doc_terms array<int>, doc_impacts array<int>, "
-           "list_terms array<int>, list_most array<int>, list_start array<int>, "
-           "block_start array<int>, block_docs array<int>, summary_start array<int>, summary_terms array<int>, summary_most array<int>")
+#: Arrays of a segment.  Each is stored compressed, so that many segments fit in memory while one is searched.
+ARRAYS = ("no_id", "doc_id", "doc_start", "doc_terms", "doc_impacts", "list_terms", "list_most", "list_start",
+          "block_start", "block_docs", "summary_start", "summary_terms", "summary_most")
+SEGMENT = ", ".join(f"{name} binary" for name in ARRAYS)
+
+
+def pack(part: dict[str, np.ndarray]) -> dict[str, bytes]:
+    writer = ZstdCompressor(level=3)
+    return {name: writer.compress(np.ascontiguousarray(part[name], "<i8" if name == "doc_id" else "<i4").tobytes()) for name in ARRAYS}
+
+
+def unpack(row: dict[str, bytes]) -> dict[str, np.ndarray]:
+    reader = ZstdDecompressor()
+    return {name: np.frombuffer(reader.decompress(row[name]), "<i8" if name == "doc_id" else "<i4") for name in ARRAYS}
 
 
 def _starts(sizes) -> np.ndarray:
@@ -136,7 +148,7 @@ def segment(docs: pd.DataFrame) -> dict[str, np.ndarray]:
                 inside = np.zeros(len(docs), bool)
                 inside[block] = True
                 best = np.maximum.reduceat(np.where(inside[owner], by_term, 0), begins)
-            summaries.append((np.flatnonzero(best), best[best > 0]))
+            summaries.append((np.flatnonzero(best).astype(np.int32), best[best > 0].astype(np.int32)))
         lists.append(len(blocks))
     return {
         "no_id": docs["no_id"].to_numpy(), "doc_id": docs["doc_id"].to_numpy(), "doc_start": starts, "doc_terms": held, "doc_impacts": impacts,
@@ -169,12 +181,12 @@ def write_index(documents: DataFrame, path: str, terms: list[bytes]) -> np.ndarr
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), SEGMENT_DOCUMENTS):
-                yield pd.DataFrame([segment(batch.iloc[i:i + SEGMENT_DOCUMENTS])])
+                yield pd.DataFrame([pack(segment(batch.iloc[i:i + SEGMENT_DOCUMENTS]))])
 
     near = counts.where(F.size("terms") > 0).mapInPandas(placed, "no_id boolean, doc_id bigint, terms array<int>, impacts array<int>, place bigint")
     # The id parts documents that are alike in all projections, such as thousands of copies.
     ordered = near.repartitionByRange("place", "doc_id").sortWithinPartitions("place", "doc_id")
-    ordered.mapInPandas(segments, SEGMENT).write.parquet(f"{path}/segments")
+    ordered.mapInPandas(segments, SEGMENT).write.option("compression", "none").parquet(f"{path}/segments")
     return weights
 
 
@@ -232,8 +244,8 @@ def search(spark: SparkSession, path: str, queries: Queries, weights: np.ndarray
         wanted, all_weights = shared.value
         best, mine = [Best(k) for _ in wanted], np.zeros(len(all_weights), np.int64)
         for batch in batches:
-            for row in batch.to_dict("records"):
-                part = {c: v if c == "no_id" else v.astype(np.int64) for c, v in row.items()}
+            for row in batch.itertuples(index=False):
+                part = unpack(row._asdict())
                 for terms, top in zip(wanted, best):
                     mine[terms] = all_weights[terms]
                     search_segment(part, terms, mine, top)

@@ -64,7 +64,7 @@ def test_blocks_are_skipped(monkeypatch):
     monkeypatch.setattr(ranked_search, "LEAST_SUMMARY", 16)
     held = [np.array([0, 1 + i % 2]) for i in range(400)]
     part = ranked_search.segment(pd.DataFrame({"no_id": False, "doc_id": range(400), "terms": held, "impacts": [np.array([5, 9 if i < 40 else 1]) for i in range(400)]}))
-    part = {c: v if c == "no_id" else v.astype(np.int64) for c, v in part.items()}
+    part = ranked_search.unpack(ranked_search.pack(part))
     best, scored = ranked_search.Best(10), []
     add = best.add
     best.add = lambda s, n, ids: (scored.extend(ids), add(s, n, ids))
