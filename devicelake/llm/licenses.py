@@ -11,7 +11,9 @@ Only DataFrame functions are used.  The notices are a fixed list, so their words
 be broadcast; ancestors are joined with spread keys, since one directory may hold a
 third of all files.
 
-Defined results: a null text has no notice; a null path has no ancestors; of several
+Defined results: a null text has no notice; a null path has no ancestors; the folder that
+relative paths start from is the ancestor of all; an empty table gives no rows; texts of any
+length are compared as a whole; other columns, whatever their names, are not read; of several
 licences in one text the closest match counts, then the first by name; a directory
 takes the licence that most of its licence files state, then the first by name.
 """
@@ -67,7 +69,7 @@ def telling_terms(entries: list[Row]) -> list[str]:
 
 
 def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``file_id, license, cosine, in_heading`` of files with a notice: the best match, and whether a heading is one."""
+    """``file_id, license, cosine, heading_license`` of files with a notice: the best match, and that of the heading alone."""
     index = notice_terms(files.sparkSession, notices)
     entries = index.collect()  # as many as the fixed notices have words
     idf = {r.term: r.idf for r in entries}
@@ -87,7 +89,8 @@ def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES)
     matched = known.select("file_id", "place", "heading", length.alias("length"), F.explode("known").alias("term")).join(F.broadcast(index), "term")
     scored = matched.groupBy("file_id", "place", "heading", "notice", "license").agg((F.sum(F.col("idf") * F.col("weight")) / F.first("length")).alias("cosine"))
     good = scored.where(F.col("cosine") >= MIN_COSINE).withColumn("better", F.struct(F.round("cosine", 9), F.transform(F.split("license", ""), lambda c: -F.ascii(c))))
-    return good.groupBy("file_id").agg(F.max_by("license", "better").alias("license"), F.max("cosine").alias("cosine"), F.max("heading").alias("in_heading"))
+    return good.groupBy("file_id").agg(F.max_by("license", "better").alias("license"), F.max("cosine").alias("cosine"),
+                                       F.max_by(F.when(F.col("heading"), F.col("license")), F.when(F.col("heading"), F.col("better"))).alias("heading_license"))
 
 
 def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -99,10 +102,12 @@ def scan(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFram
     path = F.array_join("parts", "/")
     named = path.rlike(LICENSE_FILE)
     directory = F.when(named, F.regexp_replace(path, LICENSE_FILE, "")).otherwise(parent)
-    votes = own.where(F.col("license").isNotNull() & F.col("parts").isNotNull() & (F.col("in_heading") | named)).groupBy(directory.alias("directory"), "license").agg(F.count(F.lit(1)).alias("n"))
+    # What a heading states goes before a closer match in the text below it.
+    speaks = own.where(F.col("license").isNotNull() & F.col("parts").isNotNull() & (F.col("heading_license").isNotNull() | named))
+    votes = speaks.groupBy(directory.alias("directory"), F.coalesce("heading_license", "license").alias("license")).agg(F.count(F.lit(1)).alias("n"))
     ranked = votes.groupBy("directory").agg(F.min(F.struct((-F.col("n")).alias("n"), "license")).alias("v")).select("directory", F.col("v.license").alias("inherited"))
-    above = F.transform(F.sequence(F.lit(1), F.size("parts") - 1), lambda i: F.struct(i.alias("depth"), F.array_join(F.slice("parts", F.lit(1), i), "/").alias("directory")))
-    silent = own.where("license is null and size(parts) > 1").select("file_id", F.explode(above).alias("a")).select("file_id", "a.*")
+    above = F.transform(F.sequence(F.lit(0), F.size("parts") - 1), lambda i: F.struct(i.alias("depth"), F.array_join(F.slice("parts", F.lit(1), i), "/").alias("directory")))
+    silent = own.where("license is null and size(parts) > 0").select("file_id", F.explode(above).alias("a")).select("file_id", "a.*")
     nearest = join_spread(silent, ranked, ["directory"]).groupBy("file_id").agg(F.max(F.struct("depth", "directory", "inherited")).alias("up"))
     return own.join(nearest, "file_id", "left").select(
         "file_id", F.coalesce("license", "up.inherited").alias("license"), F.when(F.col("license").isNotNull(), "own").when(F.col("up").isNotNull(), "directory").alias("stated_by"),

@@ -58,5 +58,12 @@ def test_notices_with_tags_inside_and_wrapped_texts(spark, scratch):
     assert {r.page_id: r.license for r in jobs.page_licenses(spark, scratch).collect()} == {i: name for i, (_, name) in pages.items()}
 
 
+def test_folder_that_paths_start_from_and_own_headings(spark):
+    rows = [("root", "LICENSE", None, GPL), ("file", "readme", None, "x"), ("deep", "src/a/b", None, "x"), ("slash", "/src/a", None, "x"),
+            ("headed", "lib/notes", MIT, f"x\n\n{APACHE}"), ("below", "lib/c", None, "x")]
+    got = {r.file_id: (r.license, r.directory) for r in licenses.scan(spark.createDataFrame(rows, "file_id string, path string, heading string, text string")).collect()}
+    assert {k: got[k] for k in ("file", "deep", "slash", "below")} == {"file": ("GPL-3.0", ""), "deep": ("GPL-3.0", ""), "slash": ("GPL-3.0", ""), "below": ("MIT", "lib")}
+
+
 def test_empty_table(spark):
     assert licenses.scan(spark.createDataFrame([], "file_id int, path string, heading string, text string")).collect() == []
