@@ -8,14 +8,18 @@ and a component, and counts for the documents in which the shingle is heavier th
 that.  A component's value is its first point, so points are only made until every
 component has one, whatever the size of the document.
 
-Signatures are banded.  Documents that share a band are not paired with each other:
-each is compared with the smallest of the band, then with further leaders while a
-band holds several groups, and only what then still differs is compared in pairs.  Every comparison is an exact overlap
-of the two multisets, and linked documents form a class.
+Signatures are banded.  Texts that share a band are not paired with each other: each
+is compared with the smallest of the band, and with the smallest of those that share
+two bands with it.  That joins most of what belongs together, so that only texts of
+different groups are left to be compared in pairs.  A pair whose signatures differ too
+much is dropped first; every link is an exact overlap of the two multisets, and linked
+documents form a class.
 
 Defined results: null and white-space-only texts have no shingles and equal only their
 exact copies; a text of fewer than five words is one shingle; rows with equal texts
-are always in one class.  Texts are told apart by 64-bit hashes.
+are always in one class, and an empty table has none.  A text of any length is
+compared as a whole.  Of the table's columns only ``doc_id`` and ``text`` are read,
+whatever the others are called.  Texts are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,15 +34,13 @@ from pyspark.sql import functions as F
 from devicelake.llm.words import five_word_shingles
 from devicelake.operators.graph import component_labels
 from devicelake.operators.spread import join_spread
-from devicelake.session import cut_lineage, new_work_dir
+from devicelake.session import cut_lineage
 
 SIMILARITY = 0.8
 #: At similarity 0.8, two documents share no band once in 14,000 cases.
 BANDS, ROWS = 24, 5
-#: Texts of a band that are compared with all others before single pairs are.
-LEADERS = 4
-#: So many pairs are always compared without further leaders.
-DIRECT_PAIRS = 50_000
+#: Each band is also combined with the bands so many places on.
+STEPS = (1, 5)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -79,11 +81,16 @@ def _text_key(text: Column) -> Column:
 
 
 def sketch(documents: DataFrame) -> DataFrame:
-    """``node`` (hash of the text), ``bands`` and ``bag``: the multiset's elements as sorted 32-bit hashes."""
+    """``node`` (hash of the text), ``bands``, ``signature`` (a byte for each component) and ``bag``: the multiset's elements as sorted 32-bit hashes.
+
+    A task sketches equal texts once.
+    """
     rows = documents.select(_text_key(F.col("text")).alias("node"), five_word_shingles(F.col("text")).alias("s"))
 
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for frame in batches:
+            frame = frame[[not (n in seen or seen.add(n)) for n in frame["node"].tolist()]]
             for i in range(0, len(frame), 1000):
                 batch = frame.iloc[i:i + 1000]
                 counted = [np.unique(np.asarray(s, np.int64).view(np.uint64), return_counts=True) for s in batch["s"]]
@@ -91,7 +98,9 @@ def sketch(documents: DataFrame) -> DataFrame:
                 shingle = np.concatenate([s for s, _ in counted])
                 weight = np.concatenate([c for _, c in counted])
                 document = np.repeat(np.arange(len(batch)), sizes)
-                points = signatures(document, shingle, weight, len(batch)).view(np.uint64).reshape(len(batch), BANDS, ROWS)
+                points = signatures(document, shingle, weight, len(batch)).view(np.uint64)
+                signature = (mix(points) >> np.uint64(56)).astype(np.uint8)
+                points = points.reshape(len(batch), BANDS, ROWS)
                 key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(batch), BANDS))
                 for r in range(ROWS):
                     key = mix(key ^ points[:, :, r]) + np.uint64(1)
@@ -99,21 +108,33 @@ def sketch(documents: DataFrame) -> DataFrame:
                 for s, c in counted:  # the second copy of a shingle is an element of its own
                     copy = np.arange(c.sum()) - np.repeat(np.cumsum(c) - c, c)
                     bags.append(np.sort((mix(np.repeat(s, c) + copy.astype(np.uint64)) >> np.uint64(32)).astype("<u4")).tobytes())
-                yield pd.DataFrame({"node": batch["node"].values, "bands": list(key.view(np.int64)) if len(batch) else [], "bag": bags}).assign(
-                    bands=lambda f: [b if n else np.empty(0, np.int64) for b, n in zip(f["bands"], sizes)])
+                bands = [b if n else b[:0] for b, n in zip(key.view(np.int64), sizes)]
+                yield pd.DataFrame({"node": batch["node"].values, "bands": bands, "signature": [x.tobytes() for x in signature], "bag": bags})
+
+    return rows.mapInPandas(sketches, "node bigint, bands array<bigint>, signature binary, bag binary")
 
-    return rows.mapInPandas(sketches, "node bigint, bands array<bigint>, bag binary")
 
+def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
+    """The pairs ``a, b`` with a column of both texts, as ``x`` and ``y``."""
+    side = lambda node, name: texts.select(F.col("node").alias(node), F.col(column).alias(name))
+    return pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").select("a", "b", "x", "y")
 
-def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``a, b`` whose multisets overlap enough."""
-    left = bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b"))
-    right = bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a"))
+    size = BANDS * ROWS
+    # five standard deviations below what a pair of just this similarity has in common
+    least = size * similarity - 5 * (size * similarity * (1 - similarity)) ** 0.5
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, size) for c in ("x", "y"))
+            yield batch.loc[np.count_nonzero(x == y, axis=1) >= least, ["a", "b"]]
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             good = []
-            for x, y in zip(batch["bag_a"], batch["bag_b"]):
+            for x, y in zip(batch["x"], batch["y"]):
                 x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
                 if min(len(x), len(y)) < similarity * max(len(x), len(y)):
                     good.append(False)
@@ -123,53 +144,35 @@ def _similar(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
                 good.append(shared >= similarity * (len(both) - shared))
             yield batch.loc[good, ["a", "b"]]
 
-    return pairs.join(left, "b").join(right, "a").mapInPandas(compared, "a bigint, b bigint")
-
-
-def _mixed_bands(shared: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts of shared bands with their group's label, and per band with several groups the largest one and the pairs to compare."""
-    rows = cut_lineage(shared.select("band", "node").join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")))
-    sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main"),
-                                       (F.sum("n") * (F.sum("n") - F.max("n"))).alias("pairs")).where("groups > 1")
-    return rows, mixed.select("band", "main", "pairs")
+    close = _with_both(pairs, texts, "signature").mapInPandas(alike, "a bigint, b bigint")
+    return _with_both(close, texts, "bag").mapInPandas(compared, "a bigint, b bigint")
 
 
 def _classed(documents: DataFrame, similarity: float) -> DataFrame:
     """Per document: ``doc_id``, ``node`` (hash of the text) and its ``class``."""
-    spark = documents.sparkSession
-    path = new_work_dir(spark, "bagminhash")
-    sketch(documents).write.parquet(path)
-    stored = spark.read.parquet(path)
-    member = stored.select("node", F.explode("bands").alias("band")).distinct()
-    first = member.groupBy("band").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = cut_lineage(join_spread(member, first, ["band"], salts=4))  # members of bands that hold more than one text
-    # only these are ever compared, so only their multisets are shuffled
-    bags = cut_lineage(stored.select("node", "bag").join(shared.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]))
-    links = cut_lineage(_similar(shared.where("a != node").select("a", F.col("node").alias("b")).distinct(), bags, similarity))
-    labels = component_labels(links)
-
-    for turn in range(LEADERS + 1):
-        rows, mixed = _mixed_bands(shared, labels)
-        pairs_left = mixed.agg(F.sum("pairs")).first()[0] or 0
-        if turn == LEADERS or pairs_left <= max(DIRECT_PAIRS, rows.count() / 4):
-            break
-        # large bands still hold several groups: a text of a smaller group is compared with all texts of the others
-        order = F.xxhash64("node", F.lit(turn))
-        leader = join_spread(rows, mixed, ["band"], salts=4).where("label != main").groupBy("band").agg(F.min_by(F.struct("node", "label"), order).alias("l"))
-        pairs = join_spread(rows, leader.select("band", "l.*").toDF("band", "a", "a_label"), ["band"], salts=4).where("label != a_label")
-        more = cut_lineage(_similar(pairs.select("a", F.col("node").alias("b")).distinct(), bags, similarity))
-        if not more.limit(1).count():
-            break
-        links = links.unionByName(more)
-        labels = component_labels(links)
+    sketched = cut_lineage(sketch(documents))
+    member = sketched.select("node", F.explode("bands").alias("band")).distinct()
+    several = member.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = cut_lineage(join_spread(member, several, ["band"], salts=4))
+    # only texts that share a band are ever compared; equal ones become one before they are shuffled
+    texts = cut_lineage(sketched.dropDuplicates(["node"]).join(shared.select("node").distinct(), "node", "left_semi"))
+
+    two_bands = [F.xxhash64(F.get("bands", F.lit(i)), F.get("bands", F.lit((i + step) % BANDS))) for step in STEPS for i in range(BANDS)]
+    keyed = texts.select("node", F.explode(F.array(*two_bands)).alias("band")).unionByName(shared.select("node", "band"))
+    first = keyed.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
+    pairs = join_spread(keyed, first, ["band"], salts=4).where("a != node").select("a", F.col("node").alias("b")).distinct()
+    labels = component_labels(cut_lineage(_similar(pairs, texts, similarity)))
 
     # what is left: each text outside a band's largest group against the other groups
-    open_rows = join_spread(rows, mixed, ["band"], salts=4)
+    rows = cut_lineage(shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")))
+    sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main")).where("groups > 1")
+    open_rows = join_spread(rows, mixed.select("band", "main"), ["band"], salts=4)
     minor = open_rows.where("label != main").select("band", F.col("node").alias("x"), F.col("label").alias("x_label"))
     rest = open_rows.join(minor, "band").where("label != x_label").select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
-    late = cut_lineage(_similar(rest, bags, similarity))
-    labels = component_labels(links.unionByName(late)) if late.limit(1).count() else labels
+    late = cut_lineage(_similar(rest, texts, similarity))
+    if not late.isEmpty():
+        labels = component_labels(labels.toDF("a", "b").unionByName(late))
 
     nodes = documents.select("doc_id", _text_key(F.col("text")).alias("node"))
     return nodes.join(labels, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("class"))
