@@ -19,7 +19,9 @@ rarer pairs are joined with their scores, and none of them is frequent enough to
 a hot key.  Words and pairs are told apart by 64-bit hashes.
 
 Defined results: a null text is only its end; equal rows get equal scores; a null id is
-never held out; an empty training set leaves uniform probabilities.
+never held out; an empty training set leaves uniform probabilities.  Every random draw
+follows from its context, word, customer and sweep, so the same documents get the same
+scores however they are dealt to tasks.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from devicelake.llm.bagminhash import mix
 from devicelake.operators.spread import join_spread
 from devicelake.session import new_work_dir
 
@@ -48,28 +51,36 @@ END = np.int64(0)
 
 # ---------------------------------------------------------------- seating
 
-def seat(customers: np.ndarray, base: np.ndarray, others: np.ndarray, discount: float, strength: float, rng) -> tuple[np.ndarray, np.ndarray]:
+def draws(keys: np.ndarray, customers: np.ndarray) -> np.ndarray:
+    """A uniform number for each key (row) and customer (column), always the same for the same two."""
+    mixed = mix(keys[:, None] + customers.astype(np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15))
+    return (mixed >> np.uint64(11)).astype(np.float64) * 2.0 ** -53
+
+
+def seat(customers: np.ndarray, base: np.ndarray, others: np.ndarray, discount: float, strength: float, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seat the customers of each dish from an empty room; tables per dish, and the log weight of the seating for the acceptance step.
 
-    ``base`` is the parent's probability of each dish, ``others`` the tables of other dishes.
+    ``base`` is the parent's probability of each dish, ``others`` the tables of other dishes, ``keys`` seed each dish's draws.
     """
     tables, weight, seated = np.ones(len(customers)), np.zeros(len(customers)), 1
     live = np.flatnonzero(customers > 1)
     while len(live):
-        group = np.minimum(max(1, seated // 64), customers[live] - seated)
+        arriving = seated + np.arange(max(1, seated // 64))
+        group = np.minimum(len(arriving), customers[live] - seated)
         new = (strength + discount * (others[live] + tables[live])) * base[live]
         total = new + seated - discount * np.minimum(tables[live], seated)
-        tables[live] += rng.binomial(group, np.minimum(new / total, 1.0))
+        opens = (draws(keys[live], arriving) < (new / total)[:, None]) & (arriving < customers[live][:, None])
+        tables[live] += np.count_nonzero(opens, axis=1)
         weight[live] += group * np.log(total)
-        seated += max(1, seated // 64)
+        seated += len(arriving)
         live = live[customers[live] > seated]
     return tables, weight
 
 
-def sweep(customers: np.ndarray, base: np.ndarray, others: np.ndarray, tables: np.ndarray, weight: np.ndarray, discount: float, strength: float, rng) -> tuple[np.ndarray, np.ndarray]:
+def sweep(customers: np.ndarray, base: np.ndarray, others: np.ndarray, tables: np.ndarray, weight: np.ndarray, discount: float, strength: float, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One Gibbs sweep over dishes."""
-    new_tables, new_weight = seat(customers, base, others, discount, strength, rng)
-    take = np.log(rng.random(len(customers))) < new_weight - weight
+    new_tables, new_weight = seat(customers, base, others, discount, strength, keys)
+    take = np.log(draws(keys, np.zeros(1))[:, 0] + 2.0 ** -54) < new_weight - weight
     return np.where(take, new_tables, tables), np.where(take, new_weight, weight)
 
 
@@ -135,9 +146,11 @@ def _swept(rows: DataFrame, turn: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                rng = np.random.default_rng((turn, len(batch), int(batch["word"].iloc[0]) & 0xFFFFFFFF))
+                word = batch["word"].to_numpy(np.int64)
+                before = batch["before"].to_numpy(np.int64) if "before" in batch else np.ones_like(word)  # the parent has no context
+                keys = mix(_pair(before, word).view(np.uint64) + np.uint64(turn))
                 given = (batch[c].to_numpy() for c in ("base", "others", "tables", "weight"))
-                tables, weight = sweep(batch["customers"].to_numpy(np.int64), *given, DISCOUNT, STRENGTH, rng)
+                tables, weight = sweep(batch["customers"].to_numpy(np.int64), *given, DISCOUNT, STRENGTH, keys)
                 yield batch.drop(columns=["base", "others"]).assign(tables=tables, weight=weight)
 
     return rows.mapInPandas(run, rows.drop("base", "others").schema)

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devicelake.llm import pitman_yor
+from devicelake.session import cut_lineage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,7 +58,7 @@ def test_probabilities_sum_to_one(spark, scratch):
     # after the same word, every known word, the end and an unknown word
     asked = [f"w1 {w}" for w in vocabulary if w != "É".lower()] + ["w1 É", "w1", "w1 unheard"]
     rows = [(t, False) for t in texts] + [(t, True) for t in asked]
-    pairs = pitman_yor.pair_counts(spark.createDataFrame(rows, "text string, held_out boolean")).localCheckpoint()
+    pairs = cut_lineage(pitman_yor.pair_counts(spark.createDataFrame(rows, "text string, held_out boolean")))
     scores = {r.pair: r.s for r in pitman_yor.pair_scores(pairs, scratch).collect()}
     word = pitman_yor.tokens(pa.array(["w1"]))[0][:1]
     after = np.array([r.word for r in pairs.where(F.col("before") == int(word[0])).collect()])
@@ -74,11 +75,17 @@ def test_rare_words_know_their_context(spark):
 
 def test_seating_follows_the_process():
     # with discount 0 the number of tables is a sum of independent draws
-    rng = np.random.default_rng(3)
+    keys = np.random.default_rng(3).integers(0, 1 << 63, 4000).astype(np.uint64)
     n = np.full(4000, 40)
-    tables, _ = pitman_yor.seat(n, np.ones(4000), np.zeros(4000), 0.0, 2.0, rng)
+    tables, _ = pitman_yor.seat(n, np.ones(4000), np.zeros(4000), 0.0, 2.0, keys)
     assert tables.mean() == pytest.approx(sum(2 / (2 + i) for i in range(40)), rel=0.03)
 
 
+def test_scores_do_not_depend_on_the_layout(spark):
+    df = spark.createDataFrame(list(enumerate(corpus())), "doc_id long, text string")
+    one, other = ({r.doc_id: r.score for r in pitman_yor.score(rows).collect()} for rows in (df.coalesce(1), df.repartition(7, "text")))
+    assert one == pytest.approx(other, rel=1e-9)
+
+
 def test_empty_table(spark):
     assert pitman_yor.score(spark.createDataFrame([], "doc_id long, text string")).collect() == []
