@@ -11,9 +11,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that a task writes to at the same time; only rows of further folders are sorted first.
+OPEN_FOLDERS = 64
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -50,6 +55,18 @@ def new_version_name() -> str:
     return f"v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes keep a file open for each folder, instead of sorting all rows of a task in memory."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(OPEN_FOLDERS, int(before))))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_version(df: DataFrame, root: str, format: str = "parquet",
                   partition_by: list[str] | None = None, name: str | None = None) -> str:
     """Write ``df`` as a new version of the store and return its path."""
@@ -57,5 +74,6 @@ def write_version(df: DataFrame, root: str, format: str = "parquet",
     writer = df.write.format(format).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    with unsorted_writes(df.sparkSession):
+        writer.save(path)
     return path

@@ -104,6 +104,17 @@ def test_compaction_round_trip(spark, scratch):
     assert "PartitionFilters: [isnotnull(datastreamId" in pruned._jdf.queryExecution().executedPlan().toString()
 
 
+def test_compaction_does_not_sort_a_task_in_memory(spark, scratch):
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    exports.compact_by_stream(spark, golden(spark), f"{scratch}/store")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    done = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [done.apply(i).physicalPlanDescription() for i in range(done.size())]
+    write = [p for p in plans if f"{scratch}/store" in p and "InsertIntoHadoopFsRelationCommand" in p]
+    assert write and not any("Sort" in p for p in write)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
 def test_restore_twice_adds_nothing(spark, scratch):
     existing = frame(spark, [point("x2", "presence", "dev2", 1, "OFF")])
     existing.write.parquet(f"{scratch}/coll")
