@@ -10,10 +10,10 @@ component has one, whatever the size of the document.
 
 Signatures are banded.  Texts that share a band are not paired with each other: each
 is compared with the smallest of the band, and with the smallest of those that share
-two bands with it.  That joins most of what belongs together, so that only texts of
-different groups are left to be compared in pairs.  A pair whose signatures differ too
-much is dropped first; every link is an exact overlap of the two multisets, and linked
-documents form a class.
+two bands with it.  That joins most of what belongs together.  Texts of a band that are
+still in different groups are compared in blocks: tasks are given texts, never pairs of
+texts.  What differs too much by its signature is dropped first; every link is an exact
+overlap of the two multisets, and linked documents form a class.
 
 Defined results: null and white-space-only texts have no shingles and equal only their
 exact copies; a text of fewer than five words is one shingle; rows with equal texts
@@ -25,6 +25,7 @@ whatever the others are called.  Texts are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,6 +42,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 #: Each band is also combined with the bands so many places on.
 STEPS = (1, 5)
+#: Texts of a block that are compared with those of another block in one go.
+BLOCK = 500
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -120,11 +123,15 @@ def _with_both(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     return pairs.join(side("b", "y"), "b").join(side("a", "x"), "a").select("a", "b", "x", "y")
 
 
+def _least_alike(similarity: float) -> float:
+    """Equal components that two signatures have at least: five standard deviations below what a pair of just this similarity has."""
+    size = BANDS * ROWS
+    return size * similarity - 5 * (size * similarity * (1 - similarity)) ** 0.5
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``a, b`` whose multisets overlap enough."""
-    size = BANDS * ROWS
-    # five standard deviations below what a pair of just this similarity has in common
-    least = size * similarity - 5 * (size * similarity * (1 - similarity)) ** 0.5
+    size, least = BANDS * ROWS, _least_alike(similarity)
 
     def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,6 +155,85 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return _with_both(close, texts, "bag").mapInPandas(compared, "a bigint, b bigint")
 
 
+def _places(columns: list[str], batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The columns of each place's rows, from rows in the order of their ``place``."""
+    held: list[pd.DataFrame] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            if len(batch):
+                held.append(batch)
+            if not held or held[0]["place"].iloc[0] == held[-1]["place"].iloc[-1]:
+                continue  # a place may go on in the next batch
+        if not held:
+            return
+        frame = pd.concat(held)
+        place, values = frame["place"].to_numpy(), [frame[c].to_numpy() for c in columns]
+        cuts = [0, *(np.flatnonzero(place[1:] != place[:-1]) + 1).tolist(), len(place)]
+        held = [] if batch is None else [frame.iloc[cuts[-2]:]]
+        for i, j in zip(cuts[:-1] if batch is None else cuts[:-2], cuts[1:]):
+            yield tuple(v[i:j] for v in values)
+
+
+def _overlaps(bags: np.ndarray, asks: np.ndarray, width: int = 4096) -> np.ndarray:
+    """How many elements each asking text shares with every text."""
+    elements = np.frombuffer(b"".join(bags), "<u4")
+    row = np.repeat(np.arange(len(bags)), [len(b) // 4 for b in bags])
+    _, at, n = np.unique(elements, return_inverse=True, return_counts=True)
+    row, at = row[n[at] > 1], (np.cumsum(n > 1) - 1)[at[n[at] > 1]]
+    order = np.argsort(at, kind="stable")
+    row, at = row[order], at[order]
+    shared = np.zeros((np.count_nonzero(asks), len(bags)), np.float32)
+    for first in range(0, int(at[-1]) + 1 if len(at) else 0, width):
+        i, j = np.searchsorted(at, (first, first + width))
+        holds = np.zeros((len(bags), min(width, int(at[-1]) + 1 - first)), np.float32)
+        holds[row[i:j], at[i:j] - first] = 1
+        shared += holds[asks] @ holds.T
+    return shared
+
+
+def _links_between_groups(rows: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of groups with a link between them, from rows of ``band, node, label``.
+
+    In each band, every text outside the largest group is compared with all texts of other
+    groups.  Both are dealt in blocks to *places*, and a place compares its texts as a
+    whole, so texts are moved and not pairs of them.
+    """
+    sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    blocks = mixed.where("groups > 1").select("band", "main", F.ceil(F.col("n") / BLOCK).alias("all"), F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("minor"))
+    met = join_spread(rows, blocks, ["band"], salts=4)
+
+    def dealt(some: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        """Each text in its own block, beside every block of the other side."""
+        at = some.withColumns({own: F.pmod("node", own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))})
+        return at.select(F.xxhash64("band", "all", "minor").alias("place"), "node", "label", F.lit(asks).alias("asks"))
+
+    placed = dealt(met.where("label != main"), True, "minor", "all").unionByName(dealt(met, False, "all", "minor"))
+    at_places = lambda some, column: some.join(texts.select("node", column), "node").repartition("place").sortWithinPartitions("place")
+    size, least = BANDS * ROWS, _least_alike(similarity)
+
+    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for place, node, label, asks, signature in _places(["place", "node", "label", "asks", "signature"], batches):
+            values = np.frombuffer(b"".join(signature), np.uint8).reshape(-1, size)
+            near = np.zeros(len(node), bool)
+            for i in np.flatnonzero(asks):
+                found = (np.count_nonzero(values == values[i], axis=1) >= least) & (label != label[i])
+                near |= found
+                near[i] |= found.any()
+            if near.any():
+                yield pd.DataFrame({"place": place[near], "node": node[near], "label": label[near], "asks": asks[near]})
+
+    def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for label, asks, bag in _places(["label", "asks", "bag"], batches):
+            shared, length = _overlaps(bag, asks), np.array([len(b) // 4 for b in bag])
+            x, y = np.nonzero((shared >= similarity * (length[asks][:, None] + length - shared)) & (label[asks][:, None] != label))
+            if len(x):
+                yield pd.DataFrame({"a": label[asks][x], "b": label[y]}).drop_duplicates()
+
+    near = at_places(placed, "signature").mapInPandas(alike, "place bigint, node bigint, label bigint, asks boolean")
+    return at_places(near, "bag").mapInPandas(linked, "a bigint, b bigint").distinct()
+
+
 def _classed(documents: DataFrame, similarity: float) -> DataFrame:
     """Per document: ``doc_id``, ``node`` (hash of the text) and its ``class``."""
     sketched = cut_lineage(sketch(documents))
@@ -163,14 +249,8 @@ def _classed(documents: DataFrame, similarity: float) -> DataFrame:
     pairs = join_spread(keyed, first, ["band"], salts=4).where("a != node").select("a", F.col("node").alias("b")).distinct()
     labels = component_labels(cut_lineage(_similar(pairs, texts, similarity)))
 
-    # what is left: each text outside a band's largest group against the other groups
     rows = cut_lineage(shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")))
-    sizes = rows.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
-    mixed = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("groups"), F.max_by("label", F.struct("n", "label")).alias("main")).where("groups > 1")
-    open_rows = join_spread(rows, mixed.select("band", "main"), ["band"], salts=4)
-    minor = open_rows.where("label != main").select("band", F.col("node").alias("x"), F.col("label").alias("x_label"))
-    rest = open_rows.join(minor, "band").where("label != x_label").select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
-    late = cut_lineage(_similar(rest, texts, similarity))
+    late = cut_lineage(_links_between_groups(rows, texts, similarity))
     if not late.isEmpty():
         labels = component_labels(labels.toDF("a", "b").unionByName(late))
 

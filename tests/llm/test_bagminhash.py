@@ -74,3 +74,26 @@ def test_ids_that_are_absent_or_shared(spark):
 
 def test_empty_table(spark):
     assert bagminhash.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_many_variants_of_a_text_are_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up variants of one text, most of them too far from each other for a link."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(300):
+        words = list(base)
+        for i in rng.sample(range(120), 3):
+            words[i] = f"v{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    bags, up = [set(bag(t)) for t in texts], list(range(300))
+    for i, x in enumerate(bags):
+        for j in range(i):
+            if len(x & bags[j]) >= 0.8 * len(x | bags[j]):
+                up = [min(up[i], up[j]) if c in (up[i], up[j]) else c for c in up]
+    compared, similar = [], bagminhash._similar
+    monkeypatch.setattr(bagminhash, "BLOCK", 40)
+    monkeypatch.setattr(bagminhash, "_similar", lambda pairs, *given: compared.append(pairs.count()) or similar(pairs, *given))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in bagminhash.near_duplicate_classes(df).collect()} == dict(enumerate(up))
+    assert sum(compared) < 300 * 60
