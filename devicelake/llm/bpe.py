@@ -139,13 +139,18 @@ def encode_documents(documents: DataFrame, vocabulary_path: str) -> DataFrame:
 
 
 def with_decoded(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
-    """The encoded documents with ``n_tokens`` and the ``text`` that their ids decode to."""
+    """The encoded documents with ``n_tokens`` and the ``text`` that their ids decode to.
+
+    The ids are dealt anew, so that encoding has ended before a task decodes: in one
+    task, the two would hold a Python worker and a vocabulary each.
+    """
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = vocabulary(vocabulary_path)
         for batch in batches:
             yield batch.assign(n_tokens=batch["ids"].map(len) // 4, text=[bpe.decode(np.frombuffer(i, "<u4")).decode() for i in batch["ids"]])
 
-    return encoded.mapInPandas(decoded, "doc_id bigint, ids binary, n_tokens bigint, text string")
+    dealt = encoded.repartition(F.xxhash64("doc_id", "ids"))
+    return dealt.mapInPandas(decoded, "doc_id bigint, ids binary, n_tokens bigint, text string")
 
 
 def digests(encoded: DataFrame, vocabulary_path: str) -> DataFrame:

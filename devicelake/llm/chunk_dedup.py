@@ -126,6 +126,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             return b"".join(data[edges[i]:edges[i + 1]] for i in range(len(digests)) if i not in drop).decode().strip()
         return pd.Series([rest(t, g) for t, g in zip(texts, gone)], dtype=object)
 
-    result = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut("text", "_gone")))
+    # Spark would repeat a deterministic function for the filter below, in a second Python worker
+    result = joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(cut.asNondeterministic()("text", "_gone")))
     result = result.where("_gone is null or text != ''").select(*documents.columns)
     return result.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else result

@@ -63,6 +63,13 @@ def test_documents(spark, reference, monkeypatch):
         assert got[i].decoded_sha256 == hashlib.sha256(reference.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_encoding_ends_before_decoding(spark):
+    df = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    plan = bpe.with_decoded(bpe.encode_documents(df, PATH), PATH)._jdf.queryExecution().executedPlan().toString()
+    first = plan.index("MapInPandas")
+    assert "Exchange" in plan[first:plan.index("MapInPandas", first + 1)]  # or a task would hold two vocabularies
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.digests(bpe.encode_documents(df, PATH), PATH).collect() == []

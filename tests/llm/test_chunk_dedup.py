@@ -41,6 +41,12 @@ def test_passages(spark):
     assert all(left[i][:80] == texts[i][:80] and len(left[i]) < len(texts[i]) - 150 for i in range(200, 220))
 
 
+def test_passages_are_cut_once(spark):
+    df = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    plan = chunk_dedup.without_repeats(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # each such step of a task has a Python worker of its own
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert chunk_dedup.repeated_passages(df).collect() == [] and chunk_dedup.without_repeats(df).collect() == []
