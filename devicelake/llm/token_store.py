@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import filterfalse
+from itertools import chain, filterfalse
 from unicodedata import is_normalized
 
 import numpy as np
@@ -136,7 +136,8 @@ class WordEncoder:
 
     Each different word is encoded once and remembered.  Words of letters only need
     no search for a split: they are put in lower case here and encoded together, and
-    the tokenizer marks the last id of each by its word end.
+    the tokenizer marks the last id of each by its word end.  ASCII words of this kind
+    are remembered without the full stop or comma that may follow them.
     """
 
     def __init__(self, path: str):
@@ -163,39 +164,61 @@ class WordEncoder:
         plain = body.isalpha() and "\u03a3" not in body and is_normalized("NFC", body)  # a capital sigma's lower case depends on its place
         return (low if plain and (low := body.lower()).isalpha() else body), mark
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words."""
+    def _learn(self, letters: list[str], words: list[str]) -> None:
+        """Remember the ids of new words; ``letters`` are those of lower-case ASCII letters only."""
         pieces = [self._pieces(w) for w in words]
-        new = {p for pair in pieces for p in pair}.difference(self.known)
-        letters = [w for w in new if w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w))]
+        new = {p for pair in pieces for p in pair}.difference(self.known, letters)
+        more = [w for w in new if w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w))]
+        letters = letters + more
         for i in range(0, len(letters), 5000):
             some = letters[i:i + 5000]
             ids = np.array(self.letters.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
             stops = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
             data = ids.tobytes()
             self.known.update(zip(some, [data[a:b] for a, b in zip([0, *stops], stops)], strict=True))
-        other = list(new.difference(letters))
+        other = list(new.difference(more))
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)))
         self.known.update((w, self.known[body] + self.known[mark]) for w, (body, mark) in zip(words, pieces))
 
+    def _ids(self, letters: list[str], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these words in order, and the number of ids of each."""
+        new = [list(filterfalse(self.known.__contains__, some)) for some in (letters, words)]
+        if any(new):
+            if len(self.known) + sum(map(len, new)) > REMEMBERED_WORDS:
+                self.known, new = {"": b""}, [letters, words]
+            self._learn(new[0], [w for w in new[1] if w])
+        blobs = list(map(self.known.__getitem__, chain(letters, words)))
+        return np.frombuffer(b"".join(blobs), "<u4"), np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text; a null text has none."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
         coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if new := list(filterfalse(self.known.__contains__, words)):
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known, new = {"": b""}, words
-            self._learn([w for w in new if w])
-        blobs = list(map(self.known.__getitem__, words))
-        sizes = np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
-        flat, begins = np.frombuffer(b"".join(blobs), "<u4"), np.cumsum(sizes) - sizes
+        words = coded.dictionary
+        plain = pc.match_substring_regex(words, "^[A-Za-z]+[.,]?$")
+        marked = words.filter(plain)
+        bodies = pc.ascii_lower(pc.ascii_rtrim(marked, characters=".,")).dictionary_encode()
+        other = words.filter(pc.invert(plain)).to_pylist()
+        ids, sizes = self._ids(bodies.dictionary.to_pylist(), [*other, ".", ",", ""])
+        # each word is a body and the mark after it
+        plain, stop = plain.to_numpy(zero_copy_only=False), len(sizes) - 3
+        pieces = np.full((len(words), 2), stop + 2)
+        pieces[plain, 0] = bodies.indices.to_numpy(zero_copy_only=False)
+        pieces[~plain, 0] = len(bodies.dictionary) + np.arange(len(other))
+        ends_with = lambda mark: pc.ends_with(marked, mark).to_numpy(zero_copy_only=False)
+        pieces[plain, 1] = np.select([ends_with("."), ends_with(",")], [stop, stop + 1], stop + 2)
+        ids, sizes = _taken(ids, sizes, pieces.ravel()), sizes[pieces].sum(axis=1)
         at = coded.indices.to_numpy(zero_copy_only=False)
-        counts = sizes[at]
-        ends = np.cumsum(counts)
-        ids = flat[np.repeat(begins[at] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.diff(np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(lengths)))])
+        ends = np.concatenate(([0], np.cumsum(sizes[at])))
+        return _taken(ids, sizes, at), np.diff(ends[np.concatenate(([0], np.cumsum(lengths)))])
+
+
+def _taken(flat: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The runs at these positions, one after another, from runs of these sizes."""
+    counts, begins = sizes[at], np.cumsum(sizes) - sizes
+    ends = np.cumsum(counts)
+    return flat[np.repeat(begins[at] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 _encoders: dict[str, WordEncoder] = {}

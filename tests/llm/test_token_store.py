@@ -49,6 +49,14 @@ def test_words_encode_as_whole_texts():
         assert got.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_forms_of_a_word_are_learnt_once():
+    encoder = token_store.WordEncoder(TOKENIZER)
+    text = "word Word WORD word. Word, WORD."
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {"", "word", ".", ","}
+
+
 def test_store_round_trip(spark, scratch):
     rows = [(7 * i % 101, TEXTS[i % len(TEXTS)], "extra", 1) for i in range(60)] + [(None, "no id", None, 2)]
     rows += [((1 << 60) + i, "large id", None, 3) for i in (1, 3)]
