@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -38,8 +38,10 @@ LANES = 8192
 BLOCK_IDS = 1 << 20
 SEGMENT_IDS = 1 << 22
 CHECKPOINT_STEPS = 64
-#: Words whose ids a worker remembers; the memory is emptied when it is full.
+#: Words whose ids a worker remembers; when the memory is full, the half learnt first stays, which has the most frequent words.
 REMEMBERED_WORDS = 700_000
+#: Letters whose lower case is one letter wherever they stand, and which never join with their neighbours; marks that may follow them.
+LETTERS, MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff", "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 SEGMENT_SCHEMA = (
     "part int, segment int, n_ids bigint, doc_ids array<bigint>, lengths array<int>, symbols binary, frequencies binary, "
@@ -65,7 +67,12 @@ def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode_block(ids: np.ndarray, symbols: np.ndarray, frequencies: np.ndarray) -> dict:
     """Code a block's ids, last first, so that a reader goes forwards."""
     starts = np.cumsum(frequencies) - frequencies
-    index = np.searchsorted(symbols, ids)
+    if len(symbols) and symbols[-1] < 1 << 22:
+        places = np.zeros(int(symbols[-1]) + 1, np.int32)
+        places[symbols] = np.arange(len(symbols))
+        index = places[ids]
+    else:
+        index = np.searchsorted(symbols, ids)
     freq, start = frequencies[index], starts[index]
     steps = -(-len(ids) // LANES)
     state = np.full(LANES, LOW, np.uint64)
@@ -136,8 +143,8 @@ class WordEncoder:
 
     Each different word is encoded once and remembered.  Words of letters only need
     no search for a split: they are put in lower case here and encoded together, and
-    the tokenizer marks the last id of each by its word end.  ASCII words of this kind
-    are remembered without the full stop or comma that may follow them.
+    the tokenizer marks the last id of each by its word end.  Words of Latin letters
+    are remembered without the punctuation marks that may follow them.
     """
 
     def __init__(self, path: str):
@@ -165,27 +172,29 @@ class WordEncoder:
         return (low if plain and (low := body.lower()).isalpha() else body), mark
 
     def _learn(self, letters: list[str], words: list[str]) -> None:
-        """Remember the ids of new words; ``letters`` are those of lower-case ASCII letters only."""
+        """Remember the ids of new words; ``letters`` are those of lower-case Latin letters only."""
         pieces = [self._pieces(w) for w in words]
         new = {p for pair in pieces for p in pair}.difference(self.known, letters)
         more = [w for w in new if w.isalpha() and w == w.lower() and (w.isascii() or is_normalized("NFC", w))]
         letters = letters + more
-        for i in range(0, len(letters), 5000):
-            some = letters[i:i + 5000]
-            ids = np.array(self.letters.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+        for i in range(0, len(letters), 500):
+            some = letters[i:i + 500]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             stops = (np.flatnonzero(self.ends[ids]) * 4 + 4).tolist()
             data = ids.tobytes()
             self.known.update(zip(some, [data[a:b] for a, b in zip([0, *stops], stops)], strict=True))
         other = list(new.difference(more))
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self.tokenizer.encode_batch(other, add_special_tokens=False)))
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)))
         self.known.update((w, self.known[body] + self.known[mark]) for w, (body, mark) in zip(words, pieces))
 
     def _ids(self, letters: list[str], words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all these words in order, and the number of ids of each."""
-        new = [list(filterfalse(self.known.__contains__, some)) for some in (letters, words)]
+        missing = lambda: [list(filterfalse(self.known.__contains__, some)) for some in (letters, words)]
+        new = missing()
         if any(new):
             if len(self.known) + sum(map(len, new)) > REMEMBERED_WORDS:
-                self.known, new = {"": b""}, [letters, words]
+                self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+                new = missing()
             self._learn(new[0], [w for w in new[1] if w])
         blobs = list(map(self.known.__getitem__, chain(letters, words)))
         return np.frombuffer(b"".join(blobs), "<u4"), np.fromiter(map(len, blobs), np.int64, len(blobs)) // 4
@@ -196,24 +205,29 @@ class WordEncoder:
         lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary
-        plain = pc.match_substring_regex(words, "^[A-Za-z]+[.,]?$")
-        marked = words.filter(plain)
-        bodies = pc.ascii_lower(pc.ascii_rtrim(marked, characters=".,")).dictionary_encode()
-        other = words.filter(pc.invert(plain)).to_pylist()
-        ids, sizes = self._ids(bodies.dictionary.to_pylist(), [*other, ".", ",", ""])
-        # each word is a body and the mark after it
-        plain, stop = plain.to_numpy(zero_copy_only=False), len(sizes) - 3
-        pieces = np.full((len(words), 2), stop + 2)
+        plain = pc.match_substring_regex(words, rf"^[{LETTERS}]+[[:punct:]]*$")
+        latin = words.filter(plain)
+        bodies = pc.utf8_lower(pc.ascii_rtrim(latin, characters=MARKS)).dictionary_encode()
+        marks = pc.replace_substring_regex(latin, f"^[{LETTERS}]+", "").dictionary_encode()
+        other = _strings(words.filter(pc.invert(plain)))
+        ids, sizes = self._ids(_strings(bodies.dictionary), [*_strings(marks.dictionary), *other, ""])
+        # each word is a body and the marks after it
+        plain, first = plain.to_numpy(zero_copy_only=False), len(bodies.dictionary)
+        pieces = np.full((len(words), 2), len(sizes) - 1)
         pieces[plain, 0] = bodies.indices.to_numpy(zero_copy_only=False)
-        pieces[~plain, 0] = len(bodies.dictionary) + np.arange(len(other))
-        ends_with = lambda mark: pc.ends_with(marked, mark).to_numpy(zero_copy_only=False)
-        pieces[plain, 1] = np.select([ends_with("."), ends_with(",")], [stop, stop + 1], stop + 2)
+        pieces[plain, 1] = first + marks.indices.to_numpy(zero_copy_only=False)
+        pieces[~plain, 0] = first + len(marks.dictionary) + np.arange(len(other))
         ids, sizes = _taken(ids, sizes, pieces.ravel()), sizes[pieces].sum(axis=1)
         at = coded.indices.to_numpy(zero_copy_only=False)
         ends = np.concatenate(([0], np.cumsum(sizes[at])))
         return _taken(ids, sizes, at), np.diff(ends[np.concatenate(([0], np.cumsum(lengths)))])
 
 
+def _strings(array: pa.Array) -> list[str]:
+    """The values as Python strings; NumPy makes them several times as fast as ``to_pylist``."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 def _taken(flat: np.ndarray, sizes: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The runs at these positions, one after another, from runs of these sizes."""
     counts, begins = sizes[at], np.cumsum(sizes) - sizes
@@ -257,8 +271,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
         part, number, held = TaskContext.get().partitionId(), 0, 0
         docs, lengths, ids = [], [], []
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                some = batch.slice(i, 2000)
+            for i in range(0, batch.num_rows, 4000):
+                some = batch.slice(i, 4000)
                 flat, counts = encoder(tokenizer_path).encode(some.column("text"))
                 docs.append(some.column("doc_id"))  # as integers: with a null among them, NumPy would make them floats
                 lengths.append(counts + 1)

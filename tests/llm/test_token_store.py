@@ -57,6 +57,32 @@ def test_forms_of_a_word_are_learnt_once():
     assert set(encoder.known) == {"", "word", ".", ","}
 
 
+def test_marks_after_a_word_are_learnt_apart():
+    encoder = token_store.WordEncoder(TOKENIZER)
+    text = "größe Größe! GRÖSSE größe!! word... Word!! größe..."
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert set(encoder.known) == {"", "größe", "grösse", "word", "!", "!!", "..."}
+
+
+def test_full_memory_keeps_the_words_learnt_first(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 40)
+    encoder, tokenizer = token_store.WordEncoder(TOKENIZER), Tokenizer.from_file(TOKENIZER)
+    letters = "abcdefghijklmnopqrst"
+    for text in ["the cat and dog", *(" ".join(f"the {a}{b}" for b in letters[:9]) for a in letters)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert {"", "the", "cat", "and", "dog"} <= set(encoder.known)
+        assert len(encoder.known) <= 40
+
+
+def test_large_and_small_ids_take_the_same_way_back():
+    for top in (70, (1 << 32) - 1):
+        ids = np.array([3, top, 5, 3, 0, top], np.uint32)
+        symbols, frequencies = token_store.frequency_table(ids)
+        block = token_store.encode_block(ids, symbols, frequencies)
+        assert token_store.BlockReader(symbols.astype("<u4").tobytes(), frequencies.astype("<u4").tobytes()).read(block).tolist() == ids.tolist()
+
+
 def test_store_round_trip(spark, scratch):
     rows = [(7 * i % 101, TEXTS[i % len(TEXTS)], "extra", 1) for i in range(60)] + [(None, "no id", None, 2)]
     rows += [((1 << 60) + i, "large id", None, 3) for i in (1, 3)]
