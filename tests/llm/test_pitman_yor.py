@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -87,5 +88,18 @@ def test_scores_do_not_depend_on_the_layout(spark):
     assert one == pytest.approx(other, rel=1e-9)
 
 
+def test_stores_less_than_the_texts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "new_work_dir", lambda *_: scratch)
+    rng = random.Random(6)
+    texts = [" ".join(f"word{int(20000 * rng.random() ** 3)}" for _ in range(400)) for _ in range(600)]  # most pairs occur once
+    assert pitman_yor.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).count() == len(texts)
+    assert sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet")) < sum(map(len, texts)) / 2
+
+
+def test_packed_numbers():
+    for values in ([], [0], [5, 0, 300], [-1, 1 << 62], [1 << 31, 7]):
+        assert pitman_yor.unpack(pitman_yor.pack(np.array(values, np.int64))).tolist() == values
+
+
 def test_empty_table(spark):
     assert pitman_yor.score(spark.createDataFrame([], "doc_id long, text string")).collect() == []
